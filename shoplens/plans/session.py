@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -20,12 +21,34 @@ JOB_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`JOB_CONF` to a session (runtime SQL settings only)."""
+    """Apply :data:`JOB_CONF` to a session (runtime SQL settings only) and make
+    this package importable by the session's Python workers."""
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add this package to the session's Python path on every executor, as
+    ``--py-files`` would, so grouped-map and state functions that refer to it
+    can run where the package is not installed.  Done once per application."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    target = shared_dir(spark, "pyfiles")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "shoplens"), "zip",
+                                  root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def build_session(master: str | None = None, app_name: str = "shoplens",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create or reuse a session with the job settings; the web UI is off."""
