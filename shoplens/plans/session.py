@@ -40,8 +40,9 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    target = shared_dir(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
+    # The archive only needs to exist on the driver, which serves it to the
+    # executors like any --py-files archive.
+    target = tempfile.mkdtemp(prefix="shoplens-pyfiles-")
     archive = shutil.make_archive(os.path.join(target, "shoplens"), "zip",
                                   root_dir=os.path.dirname(package_dir),
                                   base_dir=os.path.basename(package_dir))
@@ -75,3 +76,12 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
         base = spark.sparkContext.getCheckpointDir() or base
     path = os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def local_path(path: str) -> str:
+    """Plain file-system path of a ``file:`` URI (other paths unchanged)."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
