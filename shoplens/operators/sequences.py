@@ -73,6 +73,9 @@ def _anchor_assigner(keys: list[str], time_col: str, within: int):
     return assign
 
 
+WALK_IN_SQL = 2048
+
+
 def anchored_bursts(rows: DataFrame, keys, time_col: str, seq_col: str, within,
                     min_count: int = 2, first_cols=(), distinct_col: str | None = None,
                     time_unit: str = "s") -> DataFrame:
@@ -87,8 +90,11 @@ def anchored_bursts(rows: DataFrame, keys, time_col: str, seq_col: str, within,
     Which times open bursts depends only on the key's distinct times, so
     rows are first reduced to one per (key, time).  A gap longer than
     ``within`` always closes a burst, which splits each key into
-    independent runs; the greedy walk over one run's distinct times is a
-    short vectorised loop per group, and everything else is joins and
+    independent runs.  A run spanning at most ``within`` is one burst; a
+    longer run is walked greedily over its sorted distinct times, with a
+    higher-order function for runs of up to ``WALK_IN_SQL`` times and a
+    vectorised loop per run beyond that, so the walk is bounded by a run's
+    length in seconds, never by its rows.  Everything else is joins and
     aggregations."""
     keys = _cols(keys)
     within_t = ticks(within, time_unit)
@@ -98,12 +104,42 @@ def anchored_bursts(rows: DataFrame, keys, time_col: str, seq_col: str, within,
     new_run = F.when(gap.isNull() | (gap > within_t), 1).otherwise(0)
     runs = times.withColumn("_run", F.sum(new_run).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # A run no longer than the limit is a single burst opened by its first
+    # time; only longer runs (sustained attacks) need the sequential walk.
+    w_run = Window.partitionBy(*keys, "_run")
+    runs = runs.withColumn("_first", F.min(time_col).over(w_run)) \
+               .withColumn("_last", F.max(time_col).over(w_run))
+    short = (runs.where(F.col("_last") - F.col("_first") <= within_t)
+                 .select(*keys, time_col, F.col("_first").alias("_anchor")))
+    runs = runs.withColumn("_n", F.count(F.lit(1)).over(w_run))
+    long_runs = runs.where(F.col("_last") - F.col("_first") > within_t)
+    # Runs of up to WALK_IN_SQL distinct times are walked with a higher-order
+    # function over the run's sorted times, inside the JVM.
+    sorted_times = F.array_sort(F.collect_list(time_col))
+    walk = F.aggregate(
+        "_ts",
+        F.struct(F.lit(None).cast("bigint").alias("a"), F.array().cast("array<bigint>").alias("out")),
+        lambda acc, t: F.struct(
+            F.when(acc["a"].isNull() | (t > acc["a"] + within_t), t).otherwise(acc["a"]).alias("a"),
+            F.concat(acc["out"], F.array(
+                F.when(acc["a"].isNull() | (t > acc["a"] + within_t), t).otherwise(acc["a"])
+            )).alias("out")),
+        lambda acc: acc["out"])
+    in_sql = (long_runs.where(F.col("_n") <= WALK_IN_SQL)
+                       .groupBy(*keys, "_run").agg(sorted_times.alias("_ts"))
+                       .select(*keys, F.explode(F.arrays_zip(F.col("_ts").alias("t"),
+                                                             walk.alias("a"))).alias("z"))
+                       .select(*keys, F.col("z.t").alias(time_col), F.col("z.a").alias("_anchor")))
+    # Longer runs (sustained attacks) are walked by a vectorised loop per run.
     key_fields = [f for f in rows.schema.fields if f.name in keys]
     out_schema = StructType([*key_fields,
                              StructField(time_col, LongType()),
                              StructField("_anchor", LongType())])
-    anchors = (runs.groupBy(*keys, "_run")
-                   .applyInPandas(_anchor_assigner(keys, time_col, within_t), out_schema))
+    walked = (long_runs.where(F.col("_n") > WALK_IN_SQL)
+                       .select(*keys, time_col, "_run")
+                       .groupBy(*keys, "_run")
+                       .applyInPandas(_anchor_assigner(keys, time_col, within_t), out_schema))
+    anchors = short.unionByName(in_sql).unionByName(walked)
 
     opening = F.min_by(F.struct(*[F.col(c).alias(c) for c in (seq_col, *first_cols)]),
                        F.struct(F.col(time_col), F.col(seq_col)))

@@ -133,3 +133,17 @@ def test_ip_bursts_count_accounts(spark):
     out = [(r.ip, r.event_time - T0, r.fail_count, r.accounts)
            for r in sequences.ip_fail_bursts(df).collect()]
     assert out == [("9.9.9.9", 0, 3, 2)]
+
+
+@pytest.mark.parametrize("limit", [2, 0])
+def test_bursts_walk_paths_agree(spark, monkeypatch, limit):
+    """Long runs walked by the per-run loop give the same bursts as the
+    higher-order-function walk."""
+    monkeypatch.setattr(sequences, "WALK_IN_SQL", limit)
+    rng = random.Random(8)
+    rows = [(rng.choice([1, 2]), "a", "fail", T0 + rng.randint(0, 300), seq)
+            for seq in range(1, 600)]
+    df = spark.createDataFrame(rows, LOGIN_EVENTS)
+    got = sorted((r.user_id, r.event_time, r.seq, r.fail_count)
+                 for r in sequences.login_fail_bursts(df).collect())
+    assert got == _model_bursts(rows)
