@@ -79,6 +79,12 @@ def unique_visitors_hll(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.unique_visitors_hll(_read(spark, data_dir, "user_behavior"))
 
 
+def unique_visitors_daily_hll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily distinct page-view users, merged from the hourly sketches."""
+    ub = _read(spark, data_dir, "user_behavior")
+    return traffic.rollup_sketches(traffic.unique_visitor_sketches(ub), "1 day")
+
+
 def behavior_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and users per behaviour value (as stored) per hour."""
     return traffic.behavior_counts(_read(spark, data_dir, "user_behavior"))

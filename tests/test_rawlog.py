@@ -71,3 +71,18 @@ def test_strict_load_fails_naming_a_line(spark):
     bad = raw(spark, [(B, "1,2,3,pv,5"), (B, "oops")])
     with pytest.raises(Exception, match=r"behavior/2026-03-02/part-0.csv:2"):
         rawlog.strict_behavior_load(bad).collect()
+
+
+def test_ingest_rerun_adds_no_duplicates(spark, tmp_path):
+    from shoplens.plans import sinks
+    first = raw(spark, [(B, "1,2,3,pv,5"), (B, "bad"), ("orders/o.csv", "5,create,,100")])
+    out = str(tmp_path / "ingest")
+    sinks.write_ingest(first, out)
+    sinks.write_ingest(first, out)
+    assert sinks.read_ingested(spark, out, "behavior").count() == 1
+    assert sinks.read_ingested(spark, out, "quarantine").count() == 1
+    other = raw(spark, [("receipts/r.csv", "tx,card,7")])
+    sinks.write_ingest(other, out)
+    assert sinks.read_ingested(spark, out, "behavior").count() == 1
+    assert sinks.read_ingested(spark, out, "orders").count() == 1
+    assert sinks.read_ingested(spark, out, "receipts").count() == 1

@@ -148,3 +148,15 @@ def test_report_text(sample):
     assert out[ts(300)] == ("window_end: 2017-11-26 01:05:00\nNO.1 item=1715 views=2\n"
                             "NO.2 item=2244074 views=2\nNO.3 item=3611281 views=1")
     assert out[ts(7200)] == "window_end: 2017-11-26 03:00:00\nNO.1 item=1715 views=1"
+
+
+def test_daily_rollup_close_to_exact(spark, sf001):
+    from shoplens.plans import jobs
+    from shoplens.sources.tables import read_table
+    ub = read_table(spark, sf001, "user_behavior").where("behavior = 'pv'")
+    exact = {r.d: r.n for r in ub.groupBy(F.floor(F.col("timestamp") / 86400).alias("d"))
+             .agg(F.count_distinct("user_id").alias("n")).collect()}
+    est = {int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()) // 86400 - 1: r.uv
+           for r in jobs.unique_visitors_daily_hll(spark, sf001).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
