@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.timecols import epoch_day, floor_to, ticks, to_timestamp_col
+from shoplens.operators import sequences
 
 PAIR_COLUMNS = ["tx_id", "order_id", "pay_time", "pay_seq",
                 "receipt_time", "receipt_seq", "pay_channel"]
@@ -96,8 +97,11 @@ def receipts_without_payment(orders: DataFrame, receipt_log: DataFrame,
         F.col("receipt_seq").alias("seq"))
 
 
+HOT_KEY_ROWS = 1_000_000
+
+
 def reconcile_payments(orders: DataFrame, receipt_log: DataFrame, pay_wait="5 seconds",
-                       receipt_wait="3 seconds") -> DataFrame:
+                       receipt_wait="3 seconds", hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One-to-one reconciliation per ``tx_id``.
 
     Both sides are taken in ``(time, payments first, seq)`` order, keeping at
@@ -110,7 +114,10 @@ def reconcile_payments(orders: DataFrame, receipt_log: DataFrame, pay_wait="5 se
     The walk is expressed with window functions: a row *links* to its
     predecessor when the sides differ and the gap is within the
     predecessor's wait.  Maximal linked runs pair up as (1, 2), (3, 4), ...,
-    and an odd run's last row is unmatched."""
+    and an odd run's last row is unmatched.  Transaction ids with more than
+    ``hot_key_rows`` rows are reconciled by a plan that never orders one
+    id's rows in a single task (see :func:`_reconcile_hot`); the set of such
+    ids is at most rows / ``hot_key_rows`` long, so it is broadcast."""
     pw, rw = ticks(pay_wait), ticks(receipt_wait)
     p = payments(orders).select("tx_id", F.lit(0).alias("side"),
                                 F.col("pay_time").alias("t"), F.col("pay_seq").alias("s"),
@@ -121,36 +128,73 @@ def reconcile_payments(orders: DataFrame, receipt_log: DataFrame, pay_wait="5 se
                                      F.lit(None).cast("bigint").alias("order_id"),
                                      "pay_channel")
     rows = p.unionByName(r)
-    w = Window.partitionBy("tx_id").orderBy("t", "side", "s")
-    prev_side, prev_t = F.lag("side").over(w), F.lag("t").over(w)
-    wait = F.when(prev_side == 0, F.lit(pw)).otherwise(F.lit(rw))
-    linked = prev_side.isNotNull() & (prev_side != F.col("side")) & (F.col("t") <= prev_t + wait)
-    runs = rows.withColumn("_new", F.when(linked, 0).otherwise(1)).withColumn(
-        "_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    wr = Window.partitionBy("tx_id", "_run").orderBy("t", "side", "s")
-    me = F.struct("side", "t", "s", "order_id", "pay_channel")
-    paired = (runs.withColumn("_pos", F.row_number().over(wr))
-                  .withColumn("_mate", F.lead(me).over(wr))
-                  .where(F.col("_pos") % 2 == 1))
-    mate = F.col("_mate")
+    hot = F.broadcast(rows.groupBy("tx_id").count()
+                          .where(F.col("count") > hot_key_rows).select("tx_id"))
+    cold = _reconcile_window(rows.join(hot, "tx_id", "left_anti"), pw, rw)
+    heavy = _reconcile_hot(rows.join(hot, "tx_id", "left_semi"), pw, rw)
+    return cold.unionByName(heavy)
+
+
+def _wait(side, pw: int, rw: int):
+    return F.when(side == 0, F.lit(pw)).otherwise(F.lit(rw))
+
+
+def _pair_columns(rows: DataFrame, matched, mate) -> DataFrame:
+    """Output columns from a run's odd row and its mate (``mate(name)``)."""
     is_pay = F.col("side") == 0
 
     def pick(pay_value, receipt_value):
         return F.when(is_pay, pay_value).otherwise(receipt_value)
 
-    matched = mate.isNotNull()
-    pay_t = pick(F.col("t"), F.when(matched, mate["t"]))
-    pay_s = pick(F.col("s"), F.when(matched, mate["s"]))
-    order_id = pick(F.col("order_id"), F.when(matched, mate["order_id"]))
-    rec_t = pick(F.when(matched, mate["t"]), F.col("t"))
-    rec_s = pick(F.when(matched, mate["s"]), F.col("s"))
-    channel = pick(F.when(matched, mate["pay_channel"]), F.col("pay_channel"))
     status = (F.when(matched, F.lit("matched"))
                .when(is_pay, F.lit("pay_only")).otherwise(F.lit("receipt_only")))
-    return paired.select("tx_id", status.alias("status"), order_id.alias("order_id"),
-                         pay_t.alias("pay_time"), pay_s.alias("pay_seq"),
-                         rec_t.alias("receipt_time"), rec_s.alias("receipt_seq"),
-                         channel.alias("pay_channel"))
+    return rows.select(
+        "tx_id", status.alias("status"),
+        pick(F.col("order_id"), F.when(matched, mate("order_id"))).alias("order_id"),
+        pick(F.col("t"), F.when(matched, mate("t"))).alias("pay_time"),
+        pick(F.col("s"), F.when(matched, mate("s"))).alias("pay_seq"),
+        pick(F.when(matched, mate("t")), F.col("t")).alias("receipt_time"),
+        pick(F.when(matched, mate("s")), F.col("s")).alias("receipt_seq"),
+        pick(F.when(matched, mate("pay_channel")), F.col("pay_channel")).alias("pay_channel"))
+
+
+def _reconcile_window(rows: DataFrame, pw: int, rw: int) -> DataFrame:
+    """Reconciliation of ordinary transaction ids: one ordered window per id."""
+    w = Window.partitionBy("tx_id").orderBy("t", "side", "s")
+    prev_side, prev_t = F.lag("side").over(w), F.lag("t").over(w)
+    linked = (prev_side.isNotNull() & (prev_side != F.col("side"))
+              & (F.col("t") <= prev_t + _wait(prev_side, pw, rw)))
+    runs = rows.withColumn("_new", F.when(linked, 0).otherwise(1)).withColumn(
+        "_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    wr = Window.partitionBy("tx_id", "_run").orderBy("t", "side", "s")
+    mate = F.struct("side", "t", "s", "order_id", "pay_channel")
+    odd = (runs.withColumn("_pos", F.row_number().over(wr))
+               .withColumn("_mate", F.lead(mate).over(wr))
+               .where(F.col("_pos") % 2 == 1))
+    return _pair_columns(odd, F.col("_mate").isNotNull(), lambda c: F.col("_mate")[c])
+
+
+def _reconcile_hot(rows: DataFrame, pw: int, rw: int) -> DataFrame:
+    """Reconciliation of transaction ids too large for one task.
+
+    Neighbours come from :func:`sequences.ordered_neighbor` and run numbers
+    from :func:`sequences.keyed_running_sum`, both of which split an id by
+    second.  Linked rows alternate sides, so a row has an odd position in its
+    run exactly when it is on the side of the run's first row."""
+    rows = rows.withColumn("_ord", F.struct("side", "s"))
+    nb = sequences.ordered_neighbor(rows, ["tx_id"], "t", "_ord", "both",
+                                    carry=["side", "s", "order_id", "pay_channel"])
+    linked = (F.col("prev_side").isNotNull() & (F.col("prev_side") != F.col("side"))
+              & (F.col("t") <= F.col("prev_t") + _wait(F.col("prev_side"), pw, rw)))
+    next_linked = (F.col("next_side").isNotNull() & (F.col("next_side") != F.col("side"))
+                   & (F.col("next_t") <= F.col("t") + _wait(F.col("side"), pw, rw)))
+    flagged = (nb.withColumn("_opens", F.when(linked, 0).otherwise(1))
+                 .withColumn("_pairs_next", next_linked))
+    runs = sequences.keyed_running_sum(flagged, ["tx_id"], "t", "_ord", "_opens", "_run")
+    first_side = (runs.where(F.col("_opens") == 1)
+                      .select("tx_id", "_run", F.col("side").alias("_first_side")))
+    odd = runs.join(first_side, ["tx_id", "_run"]).where(F.col("side") == F.col("_first_side"))
+    return _pair_columns(odd, F.col("_pairs_next"), lambda c: F.col(f"next_{c}"))
 
 
 def reconcile_summary_daily(reconciled: DataFrame) -> DataFrame:
@@ -181,7 +225,8 @@ def duplicate_payment_tx(orders: DataFrame) -> DataFrame:
 def orphan_payments(orders: DataFrame, create_value: str = "create") -> DataFrame:
     """Payment rows whose order has no ``create`` row at any time:
     ``order_id, tx_id, event_time, seq``."""
-    created = orders.where(F.col("event_type") == F.lit(create_value)).select("order_id")
+    created = (orders.where(F.col("event_type") == F.lit(create_value))
+                     .select("order_id").distinct())
     return (payments(orders).join(created, "order_id", "left_anti")
             .select("order_id", "tx_id", F.col("pay_time").alias("event_time"),
                     F.col("pay_seq").alias("seq")))

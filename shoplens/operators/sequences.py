@@ -25,34 +25,61 @@ def _cols(names) -> list[str]:
 
 def ordered_neighbor(df: DataFrame, keys, time_col: str, seq_col: str,
                      direction: str = "prev", carry=(), prefix: str | None = None) -> DataFrame:
-    """Attach the previous (``direction="prev"``) or next row of the same key
-    in ``(time, seq)`` order as ``<prefix>time``, ``<prefix>seq`` and
+    """Attach the previous (``direction="prev"``) or next (``"next"``) row of
+    the same key in ``(time, seq)`` order, or both (``"both"``, prefixes
+    ``prev_`` and ``next_``), as ``<prefix>time``, ``<prefix>seq`` and
     ``<prefix><c>`` for each column in ``carry``; null when there is none.
+    ``seq_col`` may hold any orderable value, a struct included.
 
     Rows are ranked inside each (key, time) group, and the neighbour across
     a time boundary is the last (or first) row of the key's adjacent
     non-empty time, found by ordering one summary row per (key, time)."""
     keys = _cols(keys)
-    if direction not in ("prev", "next"):
-        raise ValueError("direction must be 'prev' or 'next'")
-    prefix = prefix if prefix is not None else f"{direction}_"
+    if direction not in ("prev", "next", "both"):
+        raise ValueError("direction must be 'prev', 'next' or 'both'")
+    steps = ["prev", "next"] if direction == "both" else [direction]
+    prefixes = {d: (prefix if prefix is not None and direction != "both" else f"{d}_")
+                for d in steps}
     fields = [time_col, seq_col, *carry]
     row = F.struct(*[F.col(c).alias(c) for c in fields])
     within_w = Window.partitionBy(*keys, time_col).orderBy(seq_col)
-    step = F.lag if direction == "prev" else F.lead
-    with_inner = df.withColumn("_inner", step(row).over(within_w))
-
-    pick = F.max_by if direction == "prev" else F.min_by
-    per_time = df.groupBy(*keys, time_col).agg(pick(row, F.col(seq_col)).alias("_edge"))
     across_w = Window.partitionBy(*keys).orderBy(time_col)
-    per_time = per_time.select(*keys, time_col, step("_edge").over(across_w).alias("_outer"))
-
-    joined = with_inner.join(per_time, [*keys, time_col], "left")
-    nb = F.coalesce(F.col("_inner"), F.col("_outer"))
-    out = joined
-    for c in fields:
-        out = out.withColumn(f"{prefix}{c}", nb[c])
-    return out.drop("_inner", "_outer")
+    with_inner = df
+    edges, outer = [], []
+    for d in steps:
+        step = F.lag if d == "prev" else F.lead
+        pick = F.max_by if d == "prev" else F.min_by
+        with_inner = with_inner.withColumn(f"_inner_{d}", step(row).over(within_w))
+        edges.append(pick(row, F.col(seq_col)).alias(f"_edge_{d}"))
+        outer.append(step(f"_edge_{d}").over(across_w).alias(f"_outer_{d}"))
+    per_time = df.groupBy(*keys, time_col).agg(*edges).select(*keys, time_col, *outer)
+    out = with_inner.join(per_time, [*keys, time_col], "left")
+    for d in steps:
+        nb = F.coalesce(F.col(f"_inner_{d}"), F.col(f"_outer_{d}"))
+        for c in fields:
+            out = out.withColumn(f"{prefixes[d]}{c}", nb[c])
+        out = out.drop(f"_inner_{d}", f"_outer_{d}")
+    return out
+
+
+def keyed_running_sum(df: DataFrame, keys, time_col: str, seq_col: str, value_col: str,
+                      out_col: str) -> DataFrame:
+    """Running sum of ``value_col`` per key in ``(time, seq)`` order, the
+    current row included.  Summed inside each (key, time) group, then carried
+    across the key's times with one row per (key, time), so a hot key never
+    lands in one task."""
+    keys = _cols(keys)
+    inner = F.sum(value_col).over(Window.partitionBy(*keys, time_col).orderBy(seq_col)
+                                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = df.groupBy(*keys, time_col).agg(F.sum(value_col).alias("_total"))
+    carried = totals.select(*keys, time_col, F.coalesce(
+        F.sum("_total").over(Window.partitionBy(*keys).orderBy(time_col)
+                             .rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_carry"))
+    return (df.withColumn("_inner", inner)
+              .join(carried, [*keys, time_col])
+              .withColumn(out_col, F.col("_inner") + F.col("_carry"))
+              .drop("_inner", "_carry"))
 
 
 def _anchor_assigner(keys: list[str], time_col: str, within: int):

@@ -2,7 +2,8 @@
 failures, order payment timeouts and one-to-one payment reconciliation.
 
 Rows reach a state function unsorted and spread over micro-batches, so each
-key keeps a small buffer of rows that are not yet complete.  A row is
+key keeps a small buffer of rows that are not yet complete (keys share state
+groups by hash bucket, see :func:`_run`).  A row is
 complete once the watermark has passed its event time: every row at or
 before that time has then arrived (later ones would be late).  Complete rows
 are processed in ``(time, seq)`` order, exactly as the batch operators
@@ -29,35 +30,56 @@ from shoplens.operators.payments import payments, receipts
 from shoplens.streaming.sinks import apply_trigger
 from shoplens.streaming.windows import event_time
 
-_STATE = StructType([StructField("buffer", BinaryType()), StructField("carry", BinaryType())])
+# One state row per key bucket: the pickled {key: [buffer, carry, deadline]}.
+_STATE = StructType([StructField("keys", BinaryType())])
+KEY_BUCKETS = 256
 
 
 def _run(events: DataFrame, keys: list[str], columns: list[str], delay, step,
          out_schema: StructType, output: str, checkpoint: str, trigger: dict | None,
-         partition_by: list[str] | None = None) -> StreamingQuery:
-    """Group ``events`` by ``keys`` and drive ``step(key, rows, carry, wm_ms)``,
-    which returns ``(out_rows, buffer, carry, deadline_ms)``."""
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            buf_bytes, carry_bytes = state.get
-            buffer = pickle.loads(buf_bytes)
-            carry = pickle.loads(carry_bytes)
-        else:
-            buffer, carry = [], None
+         partition_by: list[str] | None = None, buckets: int = KEY_BUCKETS) -> StreamingQuery:
+    """Drive ``step(key, rows, carry, wm_ms) -> (out_rows, rows, carry,
+    deadline_ms)`` for every key of ``events``.
+
+    Keys are hashed into ``buckets`` state groups, and each group keeps a
+    dictionary of its keys' buffers, carried values and deadlines.  One
+    Python call then serves many keys, instead of one call per key and
+    micro-batch; a key is stepped when it has new rows or its deadline has
+    passed, and the group's event-time timeout is its earliest deadline."""
+
+    def fn(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        per_key = pickle.loads(state.get[0]) if state.exists else {}
+        touched = set()
         if not state.hasTimedOut:
             for pdf in batches:
-                buffer.extend(pdf[columns].itertuples(index=False, name=None))
+                for key, part in pdf.groupby(keys, sort=False, dropna=False):
+                    key = key if isinstance(key, tuple) else (key,)
+                    entry = per_key.setdefault(key, [[], None, None])
+                    entry[0].extend(part[columns].itertuples(index=False, name=None))
+                    touched.add(key)
         wm = state.getCurrentWatermarkMs()
-        out, buffer, carry, deadline = step(key, buffer, carry, wm)
-        if not buffer and carry is None:
+        out = []
+        for key in list(per_key):
+            buffer, carry, deadline = per_key[key]
+            if key not in touched and (deadline is None or deadline >= wm):
+                continue
+            rows, buffer, carry, deadline = step(key, buffer, carry, wm)
+            out.extend(rows)
+            if not buffer and carry is None:
+                del per_key[key]
+            else:
+                per_key[key] = [buffer, carry, deadline]
+        if not per_key:
             state.remove()
         else:
-            state.update((pickle.dumps(buffer), pickle.dumps(carry)))
-            state.setTimeoutTimestamp(max(deadline if deadline is not None else wm + 1, wm + 1))
-        yield pd.DataFrame(out, columns=out_schema.fieldNames())
-
-    grouped = events.groupBy(*keys).applyInPandasWithState(
+            state.update((pickle.dumps(per_key),))
+            pending = [d for _, _, d in per_key.values() if d is not None]
+            state.setTimeoutTimestamp(max(min(pending) if pending else wm + 1, wm + 1))
+        if out:
+            yield pd.DataFrame(out, columns=out_schema.fieldNames())
+
+    hashed = events.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    grouped = hashed.groupBy("_bucket").applyInPandasWithState(
         fn, out_schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     writer = (grouped.writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))

@@ -70,13 +70,14 @@ def _model(pays, recs, pw=5, rw=3):
     return sorted(out)
 
 
-def test_reconcile_equals_sequential_model_and_covers_every_row(spark):
+@pytest.mark.parametrize("hot_key_rows", [1_000_000, 0, 3])
+def test_reconcile_equals_sequential_model_and_covers_every_row(spark, hot_key_rows):
     rng = random.Random(11)
     pays = [(f"t{rng.randint(0, 40)}", rng.randint(0, 60), i) for i in range(1, 120)]
     recs = [(f"t{rng.randint(0, 40)}", rng.randint(0, 60), i) for i in range(1, 110)]
     o = spark.createDataFrame([(1, "pay", tx, t, s) for tx, t, s in pays], ORDER_EVENTS)
     r = spark.createDataFrame([(tx, None, t, s) for tx, t, s in recs], RECEIPT_EVENTS)
-    out = payments.reconcile_payments(o, r).collect()
+    out = payments.reconcile_payments(o, r, hot_key_rows=hot_key_rows).collect()
     assert sorted((x.status, x.tx_id) for x in out) == _model(pays, recs)
     seen_p = sorted(x.pay_seq for x in out if x.pay_seq is not None)
     seen_r = sorted(x.receipt_seq for x in out if x.receipt_seq is not None)
