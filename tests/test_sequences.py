@@ -12,7 +12,8 @@ T0 = 1558430842
 
 
 def logins(spark, events):
-    """events: (user, ip, type, offset) in arrival order; seq is the position."""
+    """events: (user, ip, type, offset) in arrival order; seq is the position.
+    Accounts and addresses in these tests are made up."""
     rows = [(u, ip, kind, T0 + off, i) for i, (u, ip, kind, off) in enumerate(events, 1)]
     return spark.createDataFrame(rows, LOGIN_EVENTS)
 
