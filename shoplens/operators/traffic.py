@@ -128,7 +128,8 @@ BITMAP_BITS = 1 << 29
 
 def unique_visitors_bloom(df: DataFrame, size="1 hour", bits: int = BITMAP_BITS,
                           user_col: str = "user_id", time_col: str = "timestamp",
-                          behavior_col: str = "behavior") -> DataFrame:
+                          behavior_col: str = "behavior", hash_method: str = "xxhash64",
+                          seed: int = 61) -> DataFrame:
     """Distinct page-view users per tumbling window estimated with one
     ``bits``-bit bitmap per window: each user sets the bit chosen by a hash
     of its id and ``uv`` is the number of set bits.  It never exceeds the
@@ -141,7 +142,7 @@ def unique_visitors_bloom(df: DataFrame, size="1 hour", bits: int = BITMAP_BITS,
     once rather than once per input task; with few users per window most
     chunks hold a single bit and partial chunks would dominate the shuffle."""
     size_t = ticks(size)
-    pos = bitmap_offset(F.col(user_col), bits) + 1
+    pos = bitmap_offset(F.col(user_col), bits, hash_method, seed) + 1
     chunks = (page_view_rows(df, behavior_col)
               .select(_hour_start(time_col, size).alias("w"),
                       F.bitmap_bucket_number(pos).alias("chunk"),

@@ -70,3 +70,15 @@ def batch_sink(df: DataFrame, handler, checkpoint: str, trigger: dict | None = N
     if name:
         writer = writer.queryName(name)
     return apply_trigger(writer, trigger).start()
+
+
+def console_sink(df: DataFrame, label: str | None = None, checkpoint: str | None = None,
+                 trigger: dict | None = None, mode: str = "append") -> StreamingQuery:
+    """Print a stream's rows to standard output, each row tagged with
+    ``label`` when given (for watching a job, not for results)."""
+    if label:
+        df = df.select(F.lit(label).alias("label"), "*")
+    writer = df.writeStream.format("console").outputMode(mode).option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return apply_trigger(writer, trigger).start()

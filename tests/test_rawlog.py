@@ -86,3 +86,24 @@ def test_ingest_rerun_adds_no_duplicates(spark, tmp_path):
     assert sinks.read_ingested(spark, out, "behavior").count() == 1
     assert sinks.read_ingested(spark, out, "orders").count() == 1
     assert sinks.read_ingested(spark, out, "receipts").count() == 1
+
+
+def test_csv_round_trip_and_strict_mode(spark, sf001, tmp_path):
+    from shoplens.sources import csvfiles
+    from shoplens.sources.tables import read_table
+    orders = read_table(spark, sf001, "order_events")
+    out = str(tmp_path / "orders")
+    csvfiles.write_log_csv(orders, out, "order_events")
+    back = csvfiles.read_log_csv(spark, out, "order_events")
+    cols = csvfiles.CSV_LAYOUTS["order_events"]
+    want = orders.select(*cols).na.fill("", ["tx_id"]).collect()
+    got = back.na.fill("", ["tx_id"]).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "part.csv").write_text("1,create,,10\nx,pay,t,11\n")
+    with pytest.raises(Exception):
+        csvfiles.read_log_csv(spark, str(bad), "order_events").collect()
+    # count() alone would not parse the fields, so collect the rows.
+    lenient = csvfiles.read_log_csv(spark, str(bad), "order_events", strict=False).collect()
+    assert [r.order_id for r in lenient] == [1]

@@ -160,3 +160,27 @@ def test_daily_rollup_close_to_exact(spark, sf001):
            for r in jobs.unique_visitors_daily_hll(spark, sf001).collect()}
     assert est.keys() == exact.keys()
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_polynomial_hash_matches_python_model(spark):
+    from shoplens.functions.hashing import bitmap_offset
+    ids = [0, 7, 1000000092177, 123456789]
+    df = spark.createDataFrame([(i,) for i in ids], "user_id bigint")
+    got = [r[0] for r in df.select(bitmap_offset(F.col("user_id"), 1 << 29, "polynomial")).collect()]
+
+    def model(v, seed=61, bits=1 << 29):
+        h = 0
+        for ch in str(v):
+            h = (h * seed + ord(ch)) & 0xFFFFFFFF
+        return h & (bits - 1)
+
+    assert got == [model(v) for v in ids]
+
+
+def test_bloom_with_polynomial_hash_bounded(spark, sf001):
+    from shoplens.sources.tables import read_table
+    ub = read_table(spark, sf001, "user_behavior")
+    exact = {r.window_end: r.uv for r in traffic.unique_visitors(ub).collect()}
+    est = {r.window_end: r.uv for r in
+           traffic.unique_visitors_bloom(ub, hash_method="polynomial").collect()}
+    assert all(est[k] <= exact[k] for k in exact)
