@@ -13,13 +13,13 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    """Jobs that have a reference statement."""
+    """Jobs that have a expected-result statement."""
     folder = resources.files("shoplens.plans") / "sql"
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
 def statement(name: str) -> str:
-    """The reference statement of job ``name``."""
+    """The expected-result statement of job ``name``."""
     text = (resources.files("shoplens.plans") / "sql" / f"{name}.sql").read_text()
     if "{reconcile_payments}" in text:
         text = text.replace("{reconcile_payments}", statement("reconcile_payments"))

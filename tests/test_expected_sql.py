@@ -1,4 +1,4 @@
-"""Every batch job against its DuckDB reference statement, on the smallest
+"""Every batch job against its DuckDB expected-result statement, on the smallest
 tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import os
@@ -6,10 +6,10 @@ import os
 import pytest
 
 from compare import diff, duck
-from shoplens.plans import jobs, reference_sql
+from shoplens.plans import jobs, expected_sql
 
-NAMES = reference_sql.names()
-# The reference statement copies each marketing event into its 17,280
+NAMES = expected_sql.names()
+# The expected-result statement copies each marketing event into its 17,280
 # windows; on the larger copy that is checked at the smaller scale only.
 HEAVY_ON_ODD = {"channel_counts"}
 
@@ -21,12 +21,12 @@ def connections(data_root):
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_job_matches_reference(spark, data_root, connections, name, folder):
+def test_job_matches_expected_statement(spark, data_root, connections, name, folder):
     if folder == "odd" and name in HEAVY_ON_ODD:
         pytest.skip("checked on sf0.001")
     data_dir = os.path.join(data_root, folder)
     ok, got, want, samples = diff(jobs.BATCH_JOBS[name](spark, data_dir),
-                                  connections[folder], reference_sql.statement(name))
+                                  connections[folder], expected_sql.statement(name))
     assert ok, (got, want, samples)
     assert got > 0
 
