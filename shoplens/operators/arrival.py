@@ -2,10 +2,11 @@
 
 A row is late when its event time is behind the greatest event time of the
 rows that arrived before it (smaller ``seq``).  That running maximum runs
-over the whole log, so it is computed in two levels: rows are cut into
-blocks of consecutive ``seq`` values, each block's maximum is combined
-across blocks (one small row per block), and the running maximum inside a
-block is a window over that block only.  No task ever orders the whole log.
+over the whole log, so it is computed in levels: rows are cut into blocks of
+consecutive ``seq`` values and blocks into super-blocks; each level's maxima
+are carried forward with a window over one row per block (within its
+super-block) or per super-block, and the running maximum inside a block is a
+window over that block only.  No task ever orders the whole log.
 """
 
 from __future__ import annotations
@@ -25,12 +26,21 @@ def late_rows(df: DataFrame, time_col: str = "event_time", seq_col: str = "seq",
     b = F.floor(F.col(seq_col) / block)
     rows = df.select(F.col(seq_col).alias("seq"), F.col(time_col).alias("event_time"),
                      b.alias("_blk"))
-    per_block = rows.groupBy("_blk").agg(F.max("event_time").alias("_bmax"))
-    # One row per block: the maximum over all earlier blocks.
-    prior = per_block.select(
-        "_blk",
-        F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_prior"))
+    per_block = (rows.groupBy("_blk").agg(F.max("event_time").alias("_bmax"))
+                     .withColumn("_sup", F.floor(F.col("_blk") / block)))
+    # Blocks are grouped into super-blocks of ``block`` blocks: the maximum
+    # before a block is the maximum over earlier super-blocks (one row each,
+    # at most rows / block**2 of them) combined with earlier blocks of its own
+    # super-block.
+    per_sup = per_block.groupBy("_sup").agg(F.max("_bmax").alias("_smax"))
+    prior_sup = per_sup.select(
+        "_sup", F.max("_smax").over(Window.orderBy("_sup").rowsBetween(
+            Window.unboundedPreceding, -1)).alias("_sprior"))
+    prior = (per_block.withColumn("_inblk", F.max("_bmax").over(
+                 Window.partitionBy("_sup").orderBy("_blk").rowsBetween(
+                     Window.unboundedPreceding, -1)))
+             .join(prior_sup, "_sup")
+             .select("_blk", F.greatest("_inblk", "_sprior").alias("_prior")))
     inner = F.max("event_time").over(
         Window.partitionBy("_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1))
     with_max = (rows.withColumn("_inner", inner)

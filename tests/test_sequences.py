@@ -148,3 +148,17 @@ def test_bursts_walk_paths_agree(spark, monkeypatch, limit):
     got = sorted((r.user_id, r.event_time, r.seq, r.fail_count)
                  for r in sequences.login_fail_bursts(df).collect())
     assert got == _model_bursts(rows)
+
+
+def test_late_rows_across_blocks_and_super_blocks(spark):
+    from shoplens.operators import arrival
+    rng = random.Random(4)
+    rows = [(s, rng.randint(0, 500)) for s in range(1, 400)]
+    df = spark.createDataFrame(rows, "seq bigint, event_time bigint")
+    got = sorted(tuple(r) for r in arrival.late_rows(df, block=4).collect())
+    want, best = [], None
+    for s, t in rows:
+        if best is not None and t < best:
+            want.append((s, t, best, best - t))
+        best = t if best is None else max(best, t)
+    assert got == want
