@@ -98,11 +98,19 @@ def unique_visitors_bloom_stream(events: DataFrame, output: str, checkpoint: str
     hours = os.path.join(output, "hours")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, chunk_store, batch_id)
-        spark = batch.sparkSession
-        stored = read_batches(spark, chunk_store)
-        touched = spark.read.parquet(os.path.join(chunk_store, f"batch={batch_id}")).select("w")
-        current = (latest_per_key(stored.join(touched.distinct(), "w"), ["w", "chunk"])
+        batch = batch.persist()
+        try:
+            # The hours a batch changes are those still open under the
+            # watermark, a short list.  Stored chunks are sorted by hour, so
+            # Parquet statistics skip the row groups of other hours.
+            touched = [r[0] for r in batch.select("w").distinct().collect()]
+            if not touched:
+                return
+            write_batch(batch.sortWithinPartitions("w", "chunk"), chunk_store, batch_id)
+        finally:
+            batch.unpersist()
+        stored = read_batches(batch.sparkSession, chunk_store).where(F.col("w").isin(touched))
+        current = (latest_per_key(stored, ["w", "chunk"])
                    .groupBy("w").agg(F.sum("set_bits").alias("uv"))
                    .select(to_timestamp_col(F.col("w") + size_t).alias("window_end"), "uv"))
         write_batch(current, hours, batch_id)
