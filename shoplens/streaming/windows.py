@@ -10,13 +10,14 @@ pane store once the watermark passes its end.  Each micro-batch then
 finalises exactly the windows whose panes are now all closed, by running the
 batch sliding-window operator over the stored panes of those windows only.
 Windows are written once each, into a per-batch folder, so a replayed
-micro-batch replaces its own output.  :func:`flush_sliding` finalises the
-windows that became complete after the last closed pane, for example when a
-replay has caught up.
+micro-batch replaces its own output.  :func:`flush_hot_items_stream` and
+:func:`flush_channel_counts_stream` finalise the windows that became complete
+after the last closed pane, for example when a replay has caught up.
 """
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,8 +191,8 @@ def _sliding_stream(events: DataFrame, keys: list[str], time_col: str, time_unit
     return batch_sink(panes, handle, checkpoint, trigger)
 
 
-def flush_sliding(spark: SparkSession, output: str, query: StreamingQuery, compute_key: str,
-                  size, slide, time_unit: str, n: int | None = None) -> None:
+def _flush(spark: SparkSession, output: str, query: StreamingQuery, compute, size_t: int,
+           time_unit: str) -> None:
     """Finalise windows that ended before the stream's watermark but after its
     last closed pane (call after the stream has stopped or caught up)."""
     progress = query.lastProgress or {}
@@ -199,26 +200,21 @@ def flush_sliding(spark: SparkSession, output: str, query: StreamingQuery, compu
     if not wm_text:
         return
     wm_ms = int(spark.sql(f"select unix_millis(timestamp'{wm_text}')").first()[0])
-    per_second = 1 if time_unit == "s" else 1000
-    closed_to = wm_ms * per_second // 1000
-    batch_id = int(progress.get("batchId", 0))
-    compute, size_t = _computer(compute_key, size, slide, time_unit, n)
-    _finalise(spark, output, 2 * batch_id + 1, closed_to, compute, size_t)
-
-
-def _computer(kind: str, size, slide, time_unit: str, n: int | None):
-    size_t, slide_t = ticks(size, time_unit), ticks(slide, time_unit)
-    if kind == "hot_items":
-        def compute(panes: DataFrame) -> DataFrame:
-            top = top_n_from_panes(panes, "item_id", size_t, slide_t, n or 3)
-            return top.select("window_end", "rank", "item_id",
-                              F.col("count").alias("view_count"))
-    elif kind == "channel_counts":
-        def compute(panes: DataFrame) -> DataFrame:
-            return counts_from_panes(panes, ["channel", "behavior"], size_t, slide_t)
-    else:
-        raise ValueError(kind)
-    return compute, size_t
+    closed_to = wm_ms // 1000 if time_unit == "s" else wm_ms
+    _finalise(spark, output, 2 * int(progress.get("batchId", 0)) + 1, closed_to, compute, size_t)
+
+
+def _hot_items_compute(size_t: int, slide_t: int, n: int):
+    def compute(panes: DataFrame) -> DataFrame:
+        top = top_n_from_panes(panes, "item_id", size_t, slide_t, n)
+        return top.select("window_end", "rank", "item_id", F.col("count").alias("view_count"))
+    return compute
+
+
+def _channel_compute(size_t: int, slide_t: int):
+    def compute(panes: DataFrame) -> DataFrame:
+        return counts_from_panes(panes, ["channel", "behavior"], size_t, slide_t)
+    return compute
 
 
 def hot_items_stream(events: DataFrame, output: str, checkpoint: str, delay,
@@ -226,12 +222,18 @@ def hot_items_stream(events: DataFrame, output: str, checkpoint: str, delay,
                      trigger: dict | None = None) -> StreamingQuery:
     """Append each sliding window's top ``n`` items once all its panes are
     closed; read the result with :func:`read_hot_items_stream`."""
-    import math
     size_t, slide_t = ticks(size), ticks(slide)
-    compute, _ = _computer("hot_items", size, slide, "s", n)
     return _sliding_stream(events.where(F.col("behavior") == F.lit(PAGE_VIEW)), ["item_id"],
                            "timestamp", "s", delay, size_t, slide_t, math.gcd(size_t, slide_t),
-                           compute, output, checkpoint, trigger)
+                           _hot_items_compute(size_t, slide_t, n), output, checkpoint, trigger)
+
+
+def flush_hot_items_stream(spark: SparkSession, output: str, query: StreamingQuery,
+                           size="1 hour", slide="5 minutes", n: int = 3) -> None:
+    """Finalise the rankings of windows closed by the watermark after the last
+    closed pane of a stopped or caught-up :func:`hot_items_stream`."""
+    size_t, slide_t = ticks(size), ticks(slide)
+    _flush(spark, output, query, _hot_items_compute(size_t, slide_t, n), size_t, "s")
 
 
 def read_hot_items_stream(spark: SparkSession, output: str) -> DataFrame:
@@ -246,13 +248,19 @@ def channel_counts_stream(events: DataFrame, output: str, checkpoint: str, delay
                           trigger: dict | None = None) -> StreamingQuery:
     """Append each sliding window's counts per (channel, behaviour) once all
     its panes are closed; read with :func:`read_channel_counts_stream`."""
-    import math
     size_t, slide_t = ticks(size, "ms"), ticks(slide, "ms")
-    compute, _ = _computer("channel_counts", size, slide, "ms", None)
     kept = events.where(F.col("behavior").isNull() | (F.col("behavior") != F.lit(exclude)))
     return _sliding_stream(kept, ["channel", "behavior"], "timestamp", "ms", delay,
-                           size_t, slide_t, math.gcd(size_t, slide_t), compute,
-                           output, checkpoint, trigger)
+                           size_t, slide_t, math.gcd(size_t, slide_t),
+                           _channel_compute(size_t, slide_t), output, checkpoint, trigger)
+
+
+def flush_channel_counts_stream(spark: SparkSession, output: str, query: StreamingQuery,
+                                size="1 day", slide="5 seconds") -> None:
+    """Finalise the counts of windows closed by the watermark after the last
+    closed pane of a stopped or caught-up :func:`channel_counts_stream`."""
+    size_t, slide_t = ticks(size, "ms"), ticks(slide, "ms")
+    _flush(spark, output, query, _channel_compute(size_t, slide_t), size_t, "ms")
 
 
 def read_channel_counts_stream(spark: SparkSession, output: str) -> DataFrame:

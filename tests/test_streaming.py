@@ -64,7 +64,7 @@ def test_page_views_and_hot_items_stream(spark, tmp_path):
                       lambda s: windows.hot_items_stream(s["ub"], f"{tmp}/hi", f"{tmp}/hi_chk",
                                                          delay=20000, slide="5 minutes",
                                                          trigger=ONCE))
-    windows.flush_sliding(spark, f"{tmp}/hi", query, "hot_items", "1 hour", "5 minutes", "s", 3)
+    windows.flush_hot_items_stream(spark, f"{tmp}/hi", query, "1 hour", "5 minutes", 3)
     got = windows.read_hot_items_stream(spark, f"{tmp}/hi").where(F.col("item_id") >= 0)
     want = traffic.hot_items(spark.createDataFrame(rows, USER_BEHAVIOR))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
