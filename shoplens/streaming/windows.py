@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.functions.hashing import bitmap_offset
-from shoplens.functions.timecols import floor_to, ticks, to_timestamp_col
+from shoplens.functions.timecols import ticks, to_timestamp_col
 from shoplens.operators.sliding import counts_from_panes, top_n_from_panes
 from shoplens.operators.traffic import BITMAP_BITS, PAGE_VIEW
 from shoplens.streaming.sinks import (
