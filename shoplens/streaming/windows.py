@@ -204,10 +204,10 @@ def _flush(spark: SparkSession, output: str, query: StreamingQuery, compute, siz
     _finalise(spark, output, 2 * int(progress.get("batchId", 0)) + 1, closed_to, compute, size_t)
 
 
-def _hot_items_compute(size_t: int, slide_t: int, n: int):
+def _top_n_compute(key: str, scope: list[str], size_t: int, slide_t: int, n: int):
     def compute(panes: DataFrame) -> DataFrame:
-        top = top_n_from_panes(panes, "item_id", size_t, slide_t, n)
-        return top.select("window_end", "rank", "item_id", F.col("count").alias("view_count"))
+        top = top_n_from_panes(panes, key, size_t, slide_t, n, scope)
+        return top.select("window_end", *scope, "rank", key, F.col("count").alias("view_count"))
     return compute
 
 
@@ -217,30 +217,61 @@ def _channel_compute(size_t: int, slide_t: int):
     return compute
 
 
+def top_n_stream(events: DataFrame, output: str, checkpoint: str, delay, key: str = "item_id",
+                 scope=(), size="1 hour", slide="5 minutes", n: int = 3,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Append each sliding window's top ``n`` values of ``key`` by page views
+    (per ``scope`` columns, such as the category) once all the window's panes
+    are closed; rows with a null ``key`` or scope value are ignored.  Read the
+    result with :func:`read_top_n_stream`."""
+    scope = list(scope)
+    size_t, slide_t = ticks(size), ticks(slide)
+    rows = events.where(F.col("behavior") == F.lit(PAGE_VIEW))
+    for c in [key, *scope]:
+        rows = rows.where(F.col(c).isNotNull())
+    return _sliding_stream(rows, [*scope, key], "timestamp", "s", delay, size_t, slide_t,
+                           math.gcd(size_t, slide_t),
+                           _top_n_compute(key, scope, size_t, slide_t, n),
+                           output, checkpoint, trigger)
+
+
+def flush_top_n_stream(spark: SparkSession, output: str, query: StreamingQuery,
+                       key: str = "item_id", scope=(), size="1 hour", slide="5 minutes",
+                       n: int = 3) -> None:
+    """Finalise the rankings of windows closed by the watermark after the last
+    closed pane of a stopped or caught-up :func:`top_n_stream`."""
+    size_t, slide_t = ticks(size), ticks(slide)
+    _flush(spark, output, query, _top_n_compute(key, list(scope), size_t, slide_t, n),
+           size_t, "s")
+
+
+def read_top_n_stream(spark: SparkSession, output: str, key: str = "item_id",
+                      scope=()) -> DataFrame:
+    """Rankings written by :func:`top_n_stream`:
+    ``window_end, scope..., rank, key, view_count``."""
+    rows = read_batches(spark, _sliding_paths(output)[2])
+    return rows.select(to_timestamp_col("window_end").alias("window_end"), *scope, "rank",
+                       key, "view_count")
+
+
 def hot_items_stream(events: DataFrame, output: str, checkpoint: str, delay,
                      size="1 hour", slide="5 minutes", n: int = 3,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Append each sliding window's top ``n`` items once all its panes are
-    closed; read the result with :func:`read_hot_items_stream`."""
-    size_t, slide_t = ticks(size), ticks(slide)
-    return _sliding_stream(events.where(F.col("behavior") == F.lit(PAGE_VIEW)), ["item_id"],
-                           "timestamp", "s", delay, size_t, slide_t, math.gcd(size_t, slide_t),
-                           _hot_items_compute(size_t, slide_t, n), output, checkpoint, trigger)
+    """The ``n`` most viewed items of each sliding window, as a stream
+    (:func:`top_n_stream` by ``item_id``)."""
+    return top_n_stream(events, output, checkpoint, delay, "item_id", (), size, slide, n,
+                        trigger)
 
 
 def flush_hot_items_stream(spark: SparkSession, output: str, query: StreamingQuery,
                            size="1 hour", slide="5 minutes", n: int = 3) -> None:
-    """Finalise the rankings of windows closed by the watermark after the last
-    closed pane of a stopped or caught-up :func:`hot_items_stream`."""
-    size_t, slide_t = ticks(size), ticks(slide)
-    _flush(spark, output, query, _hot_items_compute(size_t, slide_t, n), size_t, "s")
+    """:func:`flush_top_n_stream` for :func:`hot_items_stream`."""
+    flush_top_n_stream(spark, output, query, "item_id", (), size, slide, n)
 
 
 def read_hot_items_stream(spark: SparkSession, output: str) -> DataFrame:
     """Rankings written by :func:`hot_items_stream`."""
-    rows = read_batches(spark, _sliding_paths(output)[2])
-    return rows.select(to_timestamp_col("window_end").alias("window_end"), "rank",
-                       "item_id", "view_count")
+    return read_top_n_stream(spark, output, "item_id")
 
 
 def channel_counts_stream(events: DataFrame, output: str, checkpoint: str, delay,

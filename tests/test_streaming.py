@@ -132,3 +132,20 @@ def test_batch_sink_replay_overwrites(spark, tmp_path):
     sinks.write_batch(df, str(tmp_path), 7)
     sinks.write_batch(df, str(tmp_path), 7)
     assert sinks.read_batches(spark, str(tmp_path)).count() == 3
+
+
+def test_top_items_per_category_stream(spark, tmp_path):
+    tmp = str(tmp_path)
+    rows = [(i % 7, i % 5, None if i % 11 == 0 else i % 3, "pv", T0 + (i * 389) % 8000)
+            for i in range(300)]
+    closing = (-1, -1, -1, "pv", T0 + END)
+    first, second = split(rows)
+    query = run_twice(spark, tmp, {"ub": (USER_BEHAVIOR, first, second, closing)},
+                      lambda s: windows.top_n_stream(s["ub"], f"{tmp}/c", f"{tmp}/c_chk",
+                                                     delay=20000, key="item_id",
+                                                     scope=["category_id"], trigger=ONCE))
+    windows.flush_top_n_stream(spark, f"{tmp}/c", query, "item_id", ["category_id"])
+    got = windows.read_top_n_stream(spark, f"{tmp}/c", "item_id", ["category_id"]) \
+        .where(F.col("item_id") >= 0)
+    want = traffic.hot_items_per_category(spark.createDataFrame(rows, USER_BEHAVIOR))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
