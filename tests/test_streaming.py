@@ -149,3 +149,17 @@ def test_top_items_per_category_stream(spark, tmp_path):
         .where(F.col("item_id") >= 0)
     want = traffic.hot_items_per_category(spark.createDataFrame(rows, USER_BEHAVIOR))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_console_sink_labels_rows(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    land(spark, folder, [(1, 2, 3, "pv", T0)], USER_BEHAVIOR, parts=1)
+    stream = read_table_stream(spark, folder, "user_behavior")
+    query = sinks.console_sink(stream.select("item_id"), label="views",
+                               checkpoint=str(tmp_path / "chk"), trigger=ONCE)
+    query.awaitTermination()
+    assert query.exception() is None
+    # The rows are printed by the JVM; the progress shows the sink and the row.
+    progress = query.recentProgress
+    assert any("Console" in p["sink"]["description"] for p in progress)
+    assert sum(p["numInputRows"] for p in progress) == 1
