@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.llm.common import utf8_texts
 
@@ -69,7 +70,7 @@ def text_counts(text: bytes) -> tuple[int, ...]:
             without(CAPITALS), text.count(b"!"))
 
 
-@F.arrow_udf("struct<" + ", ".join(f"{name}: bigint" for name in COUNTS) + ">")
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
 def counts(texts: pa.Array) -> pa.Array:
     """The numbers named in ``COUNTS`` of each text; a null text has no words."""
     rows = np.array([text_counts(text) for text in utf8_texts(texts)], np.int64)
