@@ -9,7 +9,7 @@ from shoplens.operators import traffic
 from shoplens.operators.sliding import sliding_counts, sliding_top_n
 from shoplens.sources.tables import USER_BEHAVIOR
 
-BASE = 1511658000  # 2017-11-26 01:00:00 UTC
+BASE = 1772586000  # 2026-03-04 01:00:00 UTC
 
 
 def ts(offset):
@@ -18,9 +18,9 @@ def ts(offset):
 
 @pytest.fixture
 def sample(spark):
-    """Ten page views of four items by ten users, one exactly on an hour edge."""
-    views = {1715: [0, 180, 330, 3600], 2244074: [60, 240, 570], 3611281: [120, 300],
-             1256540: [540]}
+    """Ten page views of four items by ten users, one exactly on an hour edge;
+    made up for these tests."""
+    views = {501: [10, 700, 1500, 3600], 77: [20, 800], 9: [900], 640: [2000, 2100, 2200]}
     rows, user = [], 1
     for item, offsets in views.items():
         for off in offsets:
@@ -31,23 +31,23 @@ def sample(spark):
 
 def test_hot_items_sample(sample):
     out = traffic.hot_items(sample, n=3).collect()
-    assert len(out) == 50
+    assert len(out) == 55
     windows = {r.window_end for r in out}
     assert len(windows) == 24
     by_end = {}
     for r in out:
         by_end.setdefault(r.window_end, []).append((r.rank, r.item_id, r.view_count))
-    assert sorted(by_end[ts(300)]) == [(1, 1715, 2), (2, 2244074, 2), (3, 3611281, 1)]
-    assert sorted(by_end[ts(3600)]) == [(1, 1715, 3), (2, 2244074, 3), (3, 3611281, 2)]
-    assert sorted(by_end[ts(3900)]) == [(1, 1715, 2), (2, 1256540, 1), (3, 2244074, 1)]
-    assert sorted(by_end[ts(7200)]) == [(1, 1715, 1)]
+    assert sorted(by_end[ts(900)]) == [(1, 77, 2), (2, 501, 2)]
+    assert sorted(by_end[ts(3600)]) == [(1, 501, 3), (2, 640, 3), (3, 77, 2)]
+    assert sorted(by_end[ts(3900)]) == [(1, 501, 3), (2, 640, 3), (3, 9, 1)]
+    assert sorted(by_end[ts(7200)]) == [(1, 501, 1)]
 
 
 def test_page_views_and_visitors_sample(sample):
     pv = {r.window_end: r.pv for r in traffic.page_views(sample).collect()}
     uv = {r.window_end: r.uv for r in traffic.unique_visitors(sample).collect()}
-    # 01:00 is 1511658000; the hour ending 02:00 holds nine views, the row on
-    # the boundary belongs to the next hour.
+    # The hour ending 02:00 holds nine views; the row on the boundary belongs to
+    # the next hour.
     assert pv == uv == {ts(3600): 9, ts(7200): 1}
 
 
@@ -145,9 +145,9 @@ def test_hll_within_error_bounds(spark, sf001):
 
 def test_report_text(sample):
     out = {r.window_end: r.report for r in traffic.hot_items_report(sample).collect()}
-    assert out[ts(300)] == ("window_end: 2017-11-26 01:05:00\nNO.1 item=1715 views=2\n"
-                            "NO.2 item=2244074 views=2\nNO.3 item=3611281 views=1")
-    assert out[ts(7200)] == "window_end: 2017-11-26 03:00:00\nNO.1 item=1715 views=1"
+    assert out[ts(900)] == ("window_end: 2026-03-04 01:15:00\nNO.1 item=77 views=2\n"
+                            "NO.2 item=501 views=2")
+    assert out[ts(7200)] == "window_end: 2026-03-04 03:00:00\nNO.1 item=501 views=1"
 
 
 def test_daily_rollup_close_to_exact(spark, sf001):
