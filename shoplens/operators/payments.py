@@ -97,11 +97,11 @@ def receipts_without_payment(orders: DataFrame, receipt_log: DataFrame,
         F.col("receipt_seq").alias("seq"))
 
 
-HOT_KEY_ROWS = 1_000_000
+RECONCILE_CHUNK = "1 minute"
 
 
 def reconcile_payments(orders: DataFrame, receipt_log: DataFrame, pay_wait="5 seconds",
-                       receipt_wait="3 seconds", hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                       receipt_wait="3 seconds", chunk=RECONCILE_CHUNK) -> DataFrame:
     """One-to-one reconciliation per ``tx_id``.
 
     Both sides are taken in ``(time, payments first, seq)`` order, keeping at
@@ -111,14 +111,15 @@ def reconcile_payments(orders: DataFrame, receipt_log: DataFrame, pay_wait="5 se
     waits.  Every input row appears exactly once, with ``status`` ``matched``,
     ``pay_only`` or ``receipt_only``.
 
-    The walk is expressed with window functions: a row *links* to its
+    The walk is expressed with window functions: a row is *linked* to its
     predecessor when the sides differ and the gap is within the
     predecessor's wait.  Maximal linked runs pair up as (1, 2), (3, 4), ...,
-    and an odd run's last row is unmatched.  Transaction ids with more than
-    ``hot_key_rows`` rows are reconciled by a plan that never orders one
-    id's rows in a single task (see :func:`_reconcile_hot`); the set of such
-    ids is at most rows / ``hot_key_rows`` long, so it is broadcast."""
-    pw, rw = ticks(pay_wait), ticks(receipt_wait)
+    and an odd run's last row is unmatched.  Sides alternate within a run, so a
+    row's position is odd exactly when it is on the side of the run's first row.
+
+    An id's rows are ordered within time chunks, and one summary row per chunk
+    is ordered across them, so no task orders all rows of a frequent id."""
+    waits = ticks(pay_wait), ticks(receipt_wait)
     p = payments(orders).select("tx_id", F.lit(0).alias("side"),
                                 F.col("pay_time").alias("t"), F.col("pay_seq").alias("s"),
                                 "order_id", F.lit(None).cast("string").alias("pay_channel"))
@@ -127,21 +128,47 @@ def reconcile_payments(orders: DataFrame, receipt_log: DataFrame, pay_wait="5 se
                                      F.col("receipt_seq").alias("s"),
                                      F.lit(None).cast("bigint").alias("order_id"),
                                      "pay_channel")
-    rows = p.unionByName(r)
-    hot = F.broadcast(rows.groupBy("tx_id").count()
-                          .where(F.col("count") > hot_key_rows).select("tx_id"))
-    cold = _reconcile_window(rows.join(hot, "tx_id", "left_anti"), pw, rw)
-    heavy = _reconcile_hot(rows.join(hot, "tx_id", "left_semi"), pw, rw)
-    return cold.unionByName(heavy)
-
-
-def _wait(side, pw: int, rw: int):
-    return F.when(side == 0, F.lit(pw)).otherwise(F.lit(rw))
-
-
-def _pair_columns(rows: DataFrame, matched, mate) -> DataFrame:
-    """Output columns from a run's odd row and its mate (``mate(name)``)."""
+    row = F.struct("t", "side", "s", "order_id", "pay_channel")
+    inside = Window.partitionBy("tx_id", "chunk").orderBy("t", "side", "s")
+    rows = (p.unionByName(r).withColumn("chunk", floor_to("t", ticks(chunk)))
+            .withColumn("row", row)
+            .select("tx_id", "chunk", "row", "t", "side", "s",
+                    F.lag("row").over(inside).alias("before"),
+                    F.lead("row").over(inside).alias("after")))
+    opens_inside = F.col("before").isNotNull() & ~_linked("before", "row", waits)
+    chunks = rows.groupBy("tx_id", "chunk").agg(
+        F.min("row").alias("first"), F.max("row").alias("last"),
+        F.max(F.when(opens_inside, F.col("row")))["side"].alias("opener"))
+    across = Window.partitionBy("tx_id").orderBy("chunk")
+    chunks = (chunks.withColumn("before_chunk", F.lag("last").over(across))
+              .withColumn("after_chunk", F.lead("first").over(across))
+              .withColumn("opener", F.coalesce("opener", F.when(
+                  ~_linked("before_chunk", "first", waits), F.col("first.side"))))
+              .select("tx_id", "chunk", "before_chunk", "after_chunk",
+                      F.last("opener", ignorenulls=True).over(
+                          across.rowsBetween(Window.unboundedPreceding, -1)).alias("entering")))
+    placed = (rows.join(chunks, ["tx_id", "chunk"])
+              .withColumn("before", F.coalesce("before", "before_chunk"))
+              .withColumn("after", F.coalesce("after", "after_chunk")))
+    opener = F.last(F.when(~_linked("before", "row", waits), F.col("side")), ignorenulls=True)
+    odd = (placed.withColumn("opener", F.coalesce(opener.over(
+               inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)), "entering"))
+           .where("side = opener"))
+    return _pair_columns(odd.select("tx_id", "row.*", F.when(
+        _linked("row", "after", waits), F.col("after")).alias("mate")))
+
+
+def _linked(earlier: str, later: str, waits: tuple[int, int]):
+    """Whether ``later`` answers ``earlier``; false if either is null."""
+    wait = F.when(F.col(earlier)["side"] == 0, waits[0]).otherwise(waits[1])
+    return F.coalesce((F.col(earlier)["side"] != F.col(later)["side"])
+                      & (F.col(later)["t"] <= F.col(earlier)["t"] + wait), F.lit(False))
+
+
+def _pair_columns(rows: DataFrame) -> DataFrame:
+    """Output columns from a run's odd rows and their ``mate``, if any."""
     is_pay = F.col("side") == 0
+    matched = F.col("mate").isNotNull()
 
     def pick(pay_value, receipt_value):
         return F.when(is_pay, pay_value).otherwise(receipt_value)
@@ -150,51 +177,12 @@ def _pair_columns(rows: DataFrame, matched, mate) -> DataFrame:
                .when(is_pay, F.lit("pay_only")).otherwise(F.lit("receipt_only")))
     return rows.select(
         "tx_id", status.alias("status"),
-        pick(F.col("order_id"), F.when(matched, mate("order_id"))).alias("order_id"),
-        pick(F.col("t"), F.when(matched, mate("t"))).alias("pay_time"),
-        pick(F.col("s"), F.when(matched, mate("s"))).alias("pay_seq"),
-        pick(F.when(matched, mate("t")), F.col("t")).alias("receipt_time"),
-        pick(F.when(matched, mate("s")), F.col("s")).alias("receipt_seq"),
-        pick(F.when(matched, mate("pay_channel")), F.col("pay_channel")).alias("pay_channel"))
-
-
-def _reconcile_window(rows: DataFrame, pw: int, rw: int) -> DataFrame:
-    """Reconciliation of ordinary transaction ids: one ordered window per id."""
-    w = Window.partitionBy("tx_id").orderBy("t", "side", "s")
-    prev_side, prev_t = F.lag("side").over(w), F.lag("t").over(w)
-    linked = (prev_side.isNotNull() & (prev_side != F.col("side"))
-              & (F.col("t") <= prev_t + _wait(prev_side, pw, rw)))
-    runs = rows.withColumn("_new", F.when(linked, 0).otherwise(1)).withColumn(
-        "_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    wr = Window.partitionBy("tx_id", "_run").orderBy("t", "side", "s")
-    mate = F.struct("side", "t", "s", "order_id", "pay_channel")
-    odd = (runs.withColumn("_pos", F.row_number().over(wr))
-               .withColumn("_mate", F.lead(mate).over(wr))
-               .where(F.col("_pos") % 2 == 1))
-    return _pair_columns(odd, F.col("_mate").isNotNull(), lambda c: F.col("_mate")[c])
-
-
-def _reconcile_hot(rows: DataFrame, pw: int, rw: int) -> DataFrame:
-    """Reconciliation of transaction ids too large for one task.
-
-    Neighbours come from :func:`sequences.ordered_neighbor` and run numbers
-    from :func:`sequences.keyed_running_sum`, both of which split an id by
-    second.  Linked rows alternate sides, so a row has an odd position in its
-    run exactly when it is on the side of the run's first row."""
-    rows = rows.withColumn("_ord", F.struct("side", "s"))
-    nb = sequences.ordered_neighbor(rows, ["tx_id"], "t", "_ord", "both",
-                                    carry=["side", "s", "order_id", "pay_channel"])
-    linked = (F.col("prev_side").isNotNull() & (F.col("prev_side") != F.col("side"))
-              & (F.col("t") <= F.col("prev_t") + _wait(F.col("prev_side"), pw, rw)))
-    next_linked = (F.col("next_side").isNotNull() & (F.col("next_side") != F.col("side"))
-                   & (F.col("next_t") <= F.col("t") + _wait(F.col("side"), pw, rw)))
-    flagged = (nb.withColumn("_opens", F.when(linked, 0).otherwise(1))
-                 .withColumn("_pairs_next", next_linked))
-    runs = sequences.keyed_running_sum(flagged, ["tx_id"], "t", "_ord", "_opens", "_run")
-    first_side = (runs.where(F.col("_opens") == 1)
-                      .select("tx_id", "_run", F.col("side").alias("_first_side")))
-    odd = runs.join(first_side, ["tx_id", "_run"]).where(F.col("side") == F.col("_first_side"))
-    return _pair_columns(odd, F.col("_pairs_next"), lambda c: F.col(f"next_{c}"))
+        pick(F.col("order_id"), F.col("mate.order_id")).alias("order_id"),
+        pick(F.col("t"), F.col("mate.t")).alias("pay_time"),
+        pick(F.col("s"), F.col("mate.s")).alias("pay_seq"),
+        pick(F.col("mate.t"), F.col("t")).alias("receipt_time"),
+        pick(F.col("mate.s"), F.col("s")).alias("receipt_seq"),
+        pick(F.col("mate.pay_channel"), F.col("pay_channel")).alias("pay_channel"))
 
 
 def reconcile_summary_daily(reconciled: DataFrame) -> DataFrame:

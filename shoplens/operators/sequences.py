@@ -10,8 +10,9 @@ bounded by the time span in seconds, not by the key's number of rows.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -62,45 +63,23 @@ def ordered_neighbor(df: DataFrame, keys, time_col: str, seq_col: str,
     return out
 
 
-def keyed_running_sum(df: DataFrame, keys, time_col: str, seq_col: str, value_col: str,
-                      out_col: str) -> DataFrame:
-    """Running sum of ``value_col`` per key in ``(time, seq)`` order, the
-    current row included.  Summed inside each (key, time) group, then carried
-    across the key's times with one row per (key, time), so a hot key never
-    lands in one task."""
-    keys = _cols(keys)
-    inner = F.sum(value_col).over(Window.partitionBy(*keys, time_col).orderBy(seq_col)
-                                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    totals = df.groupBy(*keys, time_col).agg(F.sum(value_col).alias("_total"))
-    carried = totals.select(*keys, time_col, F.coalesce(
-        F.sum("_total").over(Window.partitionBy(*keys).orderBy(time_col)
-                             .rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_carry"))
-    return (df.withColumn("_inner", inner)
-              .join(carried, [*keys, time_col])
-              .withColumn(out_col, F.col("_inner") + F.col("_carry"))
-              .drop("_inner", "_carry"))
-
-
-def _anchor_assigner(keys: list[str], time_col: str, within: int):
-    """Pandas function for one (key, run) group of distinct times: the greedy
-    burst anchor of every time.  Iterates once per burst, not per row."""
-    def assign(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = np.sort(pdf[time_col].to_numpy(dtype=np.int64))
-        anchors = np.empty_like(times)
-        i, n = 0, len(times)
-        while i < n:
-            j = int(np.searchsorted(times, times[i] + within, side="right"))
-            anchors[i:j] = times[i]
-            i = j
-        out = {k: pd.Series([pdf[k].iloc[0]] * n) for k in keys}
-        out[time_col] = times
-        out["_anchor"] = anchors
-        return pd.DataFrame(out)
-    return assign
-
-
-WALK_IN_SQL = 2048
+def _walk_runs(keys: list[str], time_col: str, within: int):
+    """Arrow function over rows sorted by key, run and time: adds the time that
+    opens each row's burst.  One pass; only the last row is remembered."""
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, anchor = None, 0
+        for batch in batches:
+            runs = zip(*[batch.column(name).to_pylist() for name in (*keys, "_run")])
+            times = batch.column(time_col)
+            anchors = []
+            for current, time in zip(runs, times.to_pylist()):
+                if current != run or time > anchor + within:
+                    run, anchor = current, time
+                anchors.append(anchor)
+            yield pa.RecordBatch.from_arrays(
+                [*map(batch.column, keys), times, pa.array(anchors, pa.int64())],
+                [*keys, time_col, "_anchor"])
+    return walk
 
 
 def anchored_bursts(rows: DataFrame, keys, time_col: str, seq_col: str, within,
@@ -117,12 +96,10 @@ def anchored_bursts(rows: DataFrame, keys, time_col: str, seq_col: str, within,
     Which times open bursts depends only on the key's distinct times, so
     rows are first reduced to one per (key, time).  A gap longer than
     ``within`` always closes a burst, which splits each key into
-    independent runs.  A run spanning at most ``within`` is one burst; a
-    longer run is walked greedily over its sorted distinct times, with a
-    higher-order function for runs of up to ``WALK_IN_SQL`` times and a
-    vectorised loop per run beyond that, so the walk is bounded by a run's
-    length in seconds, never by its rows.  Everything else is joins and
-    aggregations."""
+    independent runs.  A run spanning at most ``within`` is one burst; longer
+    ones (sustained attacks) are walked in one pass over their sorted distinct
+    times, so the walk is bounded by a run's length in seconds, never by its
+    rows.  Everything else is joins and aggregations."""
     keys = _cols(keys)
     within_t = ticks(within, time_unit)
     times = rows.select(*keys, time_col).distinct()
@@ -138,35 +115,14 @@ def anchored_bursts(rows: DataFrame, keys, time_col: str, seq_col: str, within,
                .withColumn("_last", F.max(time_col).over(w_run))
     short = (runs.where(F.col("_last") - F.col("_first") <= within_t)
                  .select(*keys, time_col, F.col("_first").alias("_anchor")))
-    runs = runs.withColumn("_n", F.count(F.lit(1)).over(w_run))
-    long_runs = runs.where(F.col("_last") - F.col("_first") > within_t)
-    # Runs of up to WALK_IN_SQL distinct times are walked with a higher-order
-    # function over the run's sorted times, inside the JVM.
-    sorted_times = F.array_sort(F.collect_list(time_col))
-    walk = F.aggregate(
-        "_ts",
-        F.struct(F.lit(None).cast("bigint").alias("a"), F.array().cast("array<bigint>").alias("out")),
-        lambda acc, t: F.struct(
-            F.when(acc["a"].isNull() | (t > acc["a"] + within_t), t).otherwise(acc["a"]).alias("a"),
-            F.concat(acc["out"], F.array(
-                F.when(acc["a"].isNull() | (t > acc["a"] + within_t), t).otherwise(acc["a"])
-            )).alias("out")),
-        lambda acc: acc["out"])
-    in_sql = (long_runs.where(F.col("_n") <= WALK_IN_SQL)
-                       .groupBy(*keys, "_run").agg(sorted_times.alias("_ts"))
-                       .select(*keys, F.explode(F.arrays_zip(F.col("_ts").alias("t"),
-                                                             walk.alias("a"))).alias("z"))
-                       .select(*keys, F.col("z.t").alias(time_col), F.col("z.a").alias("_anchor")))
-    # Longer runs (sustained attacks) are walked by a vectorised loop per run.
     key_fields = [f for f in rows.schema.fields if f.name in keys]
-    out_schema = StructType([*key_fields,
-                             StructField(time_col, LongType()),
-                             StructField("_anchor", LongType())])
-    walked = (long_runs.where(F.col("_n") > WALK_IN_SQL)
-                       .select(*keys, time_col, "_run")
-                       .groupBy(*keys, "_run")
-                       .applyInPandas(_anchor_assigner(keys, time_col, within_t), out_schema))
-    anchors = short.unionByName(in_sql).unionByName(walked)
+    walked = (runs.where(F.col("_last") - F.col("_first") > within_t)
+              .select(*keys, F.col(time_col).cast("bigint").alias(time_col), "_run")
+              .repartition(*keys, "_run").sortWithinPartitions(*keys, "_run", time_col)
+              .mapInArrow(_walk_runs(keys, time_col, within_t),
+                          StructType([*key_fields, StructField(time_col, LongType()),
+                                      StructField("_anchor", LongType())])))
+    anchors = short.unionByName(walked)
 
     opening = F.min_by(F.struct(*[F.col(c).alias(c) for c in (seq_col, *first_cols)]),
                        F.struct(F.col(time_col), F.col(seq_col)))

@@ -70,14 +70,14 @@ def _model(pays, recs, pw=5, rw=3):
     return sorted(out)
 
 
-@pytest.mark.parametrize("hot_key_rows", [1_000_000, 0, 3])
-def test_reconcile_equals_sequential_model_and_covers_every_row(spark, hot_key_rows):
+@pytest.mark.parametrize("chunk", ["1 minute", "1 second", "7 seconds"])
+def test_reconcile_equals_sequential_model_and_covers_every_row(spark, chunk):
     rng = random.Random(11)
     pays = [(f"t{rng.randint(0, 40)}", rng.randint(0, 60), i) for i in range(1, 120)]
     recs = [(f"t{rng.randint(0, 40)}", rng.randint(0, 60), i) for i in range(1, 110)]
     o = spark.createDataFrame([(1, "pay", tx, t, s) for tx, t, s in pays], ORDER_EVENTS)
     r = spark.createDataFrame([(tx, None, t, s) for tx, t, s in recs], RECEIPT_EVENTS)
-    out = payments.reconcile_payments(o, r, hot_key_rows=hot_key_rows).collect()
+    out = payments.reconcile_payments(o, r, chunk=chunk).collect()
     assert sorted((x.status, x.tx_id) for x in out) == _model(pays, recs)
     seen_p = sorted(x.pay_seq for x in out if x.pay_seq is not None)
     seen_r = sorted(x.receipt_seq for x in out if x.receipt_seq is not None)
@@ -97,3 +97,19 @@ def test_band_queries_agree_with_pairs(spark):
     lonely_r = {x.seq for x in payments.receipts_without_payment(o, r).collect()}
     assert lonely_p == set(range(1, 151)) - {x.pay_seq for x in pairs}
     assert lonely_r == set(range(1, 151)) - {x.receipt_seq for x in pairs}
+
+
+def test_reconcile_one_id_with_many_rows(spark):
+    """100,000 rows of one transaction: payments and receipts in turn, one a second."""
+    from pyspark.sql import functions as F
+    ids = spark.range(50_000)
+    o = ids.select(F.lit(1).alias("order_id"), F.lit("pay").alias("event_type"),
+                   F.lit("t").alias("tx_id"), (F.col("id") * 2).alias("event_time"),
+                   (F.col("id") + 1).alias("seq"))
+    r = ids.select(F.lit("t").alias("tx_id"), F.lit("card").alias("pay_channel"),
+                   (F.col("id") * 2 + 1).alias("event_time"), (F.col("id") + 1).alias("seq"))
+    out = payments.reconcile_payments(o, r)
+    assert out.where("status = 'matched' AND pay_seq = receipt_seq").count() == 50_000
+    assert out.count() == 50_000
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (0, 50000") <= 4  # each side read at most twice

@@ -8,7 +8,7 @@ import pytest
 from shoplens.operators import sequences
 from shoplens.sources.tables import LOGIN_EVENTS, ORDER_EVENTS
 
-T0 = 1558430842
+T0 = 1772600000
 
 
 def logins(spark, events):
@@ -52,14 +52,15 @@ def test_stray_fail_spelling_breaks_pair(spark):
     assert sequences.consecutive_login_fails(df).count() == 0
 
 
-def test_three_quick_failures_from_rotating_addresses(spark):
-    df = logins(spark, [(1, "192.168.0.1", "fail", 0), (1, "192.168.0.2", "fail", 1),
-                        (1, "192.168.0.3", "fail", 2), (2, "192.168.10.10", "success", 3)])
+def test_quick_failures_from_rotating_addresses(spark):
+    # Made-up accounts and addresses for the test.
+    df = logins(spark, [(31, "198.51.100.7", "fail", 40), (31, "203.0.113.9", "fail", 40),
+                        (8, "192.0.2.55", "success", 41), (31, "198.51.100.70", "fail", 42)])
     b = sequences.login_fail_bursts(df).collect()
     assert [(r.user_id, r.ip, r.event_time - T0, r.seq, r.fail_count) for r in b] == \
-        [(1, "192.168.0.1", 0, 1, 3)]
+        [(31, "198.51.100.7", 40, 1, 3)]
     c = sequences.consecutive_login_fails(df).collect()
-    assert sorted((r.event_time - T0, r.prev_seq) for r in c) == [(1, 1), (2, 2)]
+    assert [(r.event_time - T0, r.prev_seq) for r in c] == [(40, 1)]
 
 
 def _model_bursts(rows, within=2):
@@ -136,14 +137,12 @@ def test_ip_bursts_count_accounts(spark):
     assert out == [("9.9.9.9", 0, 3, 2)]
 
 
-@pytest.mark.parametrize("limit", [2, 0])
-def test_bursts_walk_paths_agree(spark, monkeypatch, limit):
-    """Long runs walked by the per-run loop give the same bursts as the
-    higher-order-function walk."""
-    monkeypatch.setattr(sequences, "WALK_IN_SQL", limit)
+def test_long_runs_of_failures(spark):
+    """An account that fails every second for 5,000 seconds, beside random runs."""
     rng = random.Random(8)
-    rows = [(rng.choice([1, 2]), "a", "fail", T0 + rng.randint(0, 300), seq)
-            for seq in range(1, 600)]
+    times = [(3, T0 + i) for i in range(5000)]
+    times += [(rng.choice([1, 2]), T0 + rng.randint(0, 300)) for _ in range(600)]
+    rows = [(user, "a", "fail", time, seq) for seq, (user, time) in enumerate(times, 1)]
     df = spark.createDataFrame(rows, LOGIN_EVENTS)
     got = sorted((r.user_id, r.event_time, r.seq, r.fail_count)
                  for r in sequences.login_fail_bursts(df).collect())
