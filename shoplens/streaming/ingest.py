@@ -12,6 +12,7 @@ rows.  File names are stored relative to the landing folder, for example
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from shoplens.sources.rawlog import (
 )
 from shoplens.streaming.sinks import batch_sink, read_batches, write_batch
 
+# Scheme and host of a file's address.
+ADDRESS = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
 KIND_COLUMNS = {"behavior": BEHAVIOR_COLUMNS, "orders": ORDER_COLUMNS,
                 "receipts": RECEIPT_COLUMNS}
 
@@ -39,8 +43,10 @@ def landed_lines(spark: SparkSession, landing: str, kind: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(os.path.join(landing, kind))
-    root = os.path.abspath(landing).rstrip("/") + "/"
-    path = F.regexp_replace(F.input_file_name(), r"^file:(//)?", "")
+    # Spark reports full addresses (file:///a, hdfs://host/a); compare paths only.
+    root = re.sub(ADDRESS, "", landing) if re.match(ADDRESS, landing) else os.path.abspath(landing)
+    root = root.rstrip("/") + "/"
+    path = F.regexp_replace(F.input_file_name(), ADDRESS, "")
     rel = F.substring_index(path, root, -1)
     lines = F.split(F.col("value"), "\n", -1)
     # A file ends with a line feed, which leaves one empty piece at the end.

@@ -76,7 +76,8 @@ def _run(events: DataFrame, keys: list[str], columns: list[str], delay, step,
             pending = [d for _, _, d in per_key.values() if d is not None]
             state.setTimeoutTimestamp(max(min(pending) if pending else wm + 1, wm + 1))
         if out:
-            yield pd.DataFrame(out, columns=out_schema.fieldNames())
+            # As objects: with a null beside them, pandas would make large ids floats.
+            yield pd.DataFrame(out, columns=out_schema.fieldNames(), dtype=object)
 
     hashed = events.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
     grouped = hashed.groupBy("_bucket").applyInPandasWithState(
@@ -173,6 +174,30 @@ TIMEOUT_SCHEMA = StructType([StructField("order_id", LongType()), StructField("s
                              StructField("status", StringType())])
 
 
+def order_timeout_step(order_id, rows: list[tuple], wm: int, within: int):
+    """Outcomes that are certain once the watermark is ``wm`` (milliseconds):
+    ``(results, rows to keep, deadline)`` for an order's ``(time, seq, type)``
+    rows in any order.
+
+    Rows at or after the watermark are kept even without a pending ``create``
+    before them, since an earlier ``create`` may still arrive."""
+    rows = sorted(rows, key=lambda r: (r[0], r[1]))
+    out = []
+    keep = next((i for i, r in enumerate(rows) if _ms(r[0]) >= wm), len(rows))
+    for i, (t, s, kind) in enumerate(rows):
+        if kind != "create":
+            continue
+        if _ms(t + within) > wm:
+            return out, rows[min(i, keep):], _ms(t + within)
+        following = rows[i + 1] if i + 1 < len(rows) else None
+        if following is None or following[0] >= t + within:
+            out.append((order_id, s, t, "timeout"))
+        elif following[2] == "pay":
+            out.append((order_id, s, t, "success"))
+    rows = rows[keep:]
+    return out, rows, _ms(rows[0][0]) if rows else None
+
+
 def order_timeouts_stream(orders: DataFrame, output: str, checkpoint: str, delay,
                           within="15 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Append ``success`` for a create whose next row is a pay less than
@@ -182,26 +207,7 @@ def order_timeouts_stream(orders: DataFrame, output: str, checkpoint: str, delay
     w = ticks(within)
 
     def step(key, buffer, carry, wm):
-        rows = sorted(buffer, key=lambda r: (r[0], r[1]))      # (time, seq, type)
-        out = []
-        earliest_pending = None
-        for i, (t, s, kind) in enumerate(rows):
-            if kind != "create":
-                continue
-            if _ms(t + w) > wm:
-                earliest_pending = i
-                break
-            nxt = rows[i + 1] if i + 1 < len(rows) else None
-            if nxt is None or nxt[0] >= t + w:
-                out.append((key[0], s, t, "timeout"))
-            elif nxt[2] == "pay":
-                out.append((key[0], s, t, "success"))
-        if earliest_pending is not None:
-            keep = rows[earliest_pending:]
-            deadline = _ms(keep[0][0] + w)
-        else:
-            keep = [r for r in rows if _ms(r[0]) >= wm]
-            deadline = _ms(keep[0][0]) if keep else None
+        out, keep, deadline = order_timeout_step(key[0], buffer, wm, w)
         return out, keep, None, deadline
 
     rows = event_time(orders, "event_time", delay)
@@ -230,10 +236,13 @@ def reconcile_payments_stream(orders: DataFrame, receipt_log: DataFrame, output:
     :func:`shoplens.operators.payments.reconcile_payments`)."""
     waits = {0: ticks(pay_wait), 1: ticks(receipt_wait)}
 
+    def number(order_id):
+        return None if order_id is None else int(order_id)
+
     def single(tx, r):
         t, side, s, order_id, channel = r
         if side == 0:
-            return (tx, "pay_only", order_id, t, s, None, None, None)
+            return (tx, "pay_only", number(order_id), t, s, None, None, None)
         return (tx, "receipt_only", None, None, None, t, s, channel)
 
     def step(key, buffer, carry, wm):
@@ -245,7 +254,7 @@ def reconcile_payments_stream(orders: DataFrame, receipt_log: DataFrame, output:
             r = rows[i]
             if carry is not None and carry[1] != r[1] and r[0] <= carry[0] + waits[carry[1]]:
                 p, q = (carry, r) if carry[1] == 0 else (r, carry)
-                out.append((tx, "matched", p[3], p[0], p[2], q[0], q[2], q[4]))
+                out.append((tx, "matched", number(p[3]), p[0], p[2], q[0], q[2], q[4]))
                 carry = None
             else:
                 if carry is not None:
@@ -265,12 +274,14 @@ def reconcile_payments_stream(orders: DataFrame, receipt_log: DataFrame, output:
         return out, rows, carry, deadline
 
     p = payments(orders).select("tx_id", F.lit(0).alias("side"), F.col("pay_time").alias("t"),
-                                F.col("pay_seq").alias("s"), "order_id",
+                                F.col("pay_seq").alias("s"),
+                                # Text, as receipts have none and pandas has no null integers.
+                                F.col("order_id").cast("string").alias("order_id"),
                                 F.lit(None).cast("string").alias("pay_channel"))
     r = receipts(receipt_log).select("tx_id", F.lit(1).alias("side"),
                                      F.col("receipt_time").alias("t"),
                                      F.col("receipt_seq").alias("s"),
-                                     F.lit(None).cast("bigint").alias("order_id"), "pay_channel")
+                                     F.lit(None).cast("string").alias("order_id"), "pay_channel")
     both = event_time(p, "t", delay).unionByName(event_time(r, "t", delay))
     return _run(both, ["tx_id"], ["t", "side", "s", "order_id", "pay_channel"], delay, step,
                 RECONCILE_SCHEMA, output, checkpoint, trigger, partition_by=["status"])

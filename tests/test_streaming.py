@@ -163,3 +163,46 @@ def test_console_sink_labels_rows(spark, tmp_path):
     progress = query.recentProgress
     assert any("Console" in p["sink"]["description"] for p in progress)
     assert sum(p["numInputRows"] for p in progress) == 1
+
+
+def test_order_timeout_steps_equal_the_outcomes_in_any_arrival_order():
+    """Random orders arrive in random order and batches while the watermark
+    trails what has yet to come; results must equal those of the sorted log."""
+    import random
+
+    from shoplens.streaming.patterns import order_timeout_step
+    for seed in range(300):
+        rng = random.Random(seed)
+        log = [(rng.randint(0, 60), seq, rng.choice(["create", "create", "pay", "modify"]))
+               for seq in range(8)]
+        ordered = sorted(log)
+        want = []
+        for row, following in zip(ordered, [*ordered[1:], None]):
+            if row[2] == "create":
+                if following is None or following[0] >= row[0] + 15:
+                    want.append((1, row[1], row[0], "timeout"))
+                elif following[2] == "pay":
+                    want.append((1, row[1], row[0], "success"))
+        rng.shuffle(log)
+        got, kept = [], []
+        while log:
+            size = rng.randint(1, 3)
+            kept, log = kept + log[:size], log[size:]
+            watermark = min([t for t, _, _ in log], default=1000) * 1000
+            out, kept, _ = order_timeout_step(1, kept, watermark, 15)
+            got += out
+        assert sorted(got) == sorted(want), seed
+
+
+def test_landing_folder_given_as_an_address(spark, tmp_path):
+    from shoplens.streaming import ingest
+    landing = tmp_path / "landing"
+    (landing / "orders").mkdir(parents=True)
+    (landing / "orders" / "a.csv").write_text("7,pay,t,11\n")
+    for name, place in (("plain", str(landing)), ("address", landing.as_uri())):
+        out = str(tmp_path / name)
+        ingest.ingest_stream(ingest.landed_lines(spark, place, "orders"), "orders", out,
+                             str(tmp_path / f"checkpoint-{name}"),
+                             {"availableNow": True}).awaitTermination()
+        rows = ingest.read_ingested(spark, out, "orders").collect()
+        assert [(r.file_name, r.line_no, r.order_id) for r in rows] == [("orders/a.csv", 1, 7)]
