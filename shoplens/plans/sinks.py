@@ -10,11 +10,10 @@ instead of adding duplicates.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.plans.session import shared_dir
 from shoplens.sources import rawlog
 
 
@@ -27,6 +26,14 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
     writer.parquet(path)
 
 
+def write_whole(df: DataFrame, path: str) -> None:
+    """Replace a table only once its new rows are complete: they are written to
+    the shared folder first, so a failing load leaves the old table as it was."""
+    staged = shared_dir(df.sparkSession, "staged")
+    df.write.parquet(staged)
+    write_table(df.sparkSession.read.schema(df.schema).parquet(staged), path)
+
+
 def write_by_status(df: DataFrame, path: str) -> None:
     """One output folder per ``status`` value."""
     write_table(df, path, partition_by="status")
@@ -34,9 +41,9 @@ def write_by_status(df: DataFrame, path: str) -> None:
 
 def write_ingest(raw: DataFrame, path: str) -> None:
     """Decode raw lines once and write every kind's valid rows and the
-    rejected lines, partitioned by output and source file.  Dynamic partition
-    overwrite replaces exactly the files being loaded, so a rerun over the
-    same files adds no duplicates and other files' rows stay."""
+    rejected lines, partitioned by source file.  Dynamic partition overwrite
+    replaces exactly the files being loaded, so a rerun adds no duplicates, a
+    corrected file loses its old rejects, and other files' rows stay."""
     decoded = rawlog.decode_lines(raw)
     table = F.when(F.col("reason").isNull(), F.col("kind")).otherwise(F.lit("quarantine"))
     out = decoded.withColumn("table", table).withColumn("source_file", F.col("file_name"))
@@ -44,7 +51,7 @@ def write_ingest(raw: DataFrame, path: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        out.write.mode("overwrite").partitionBy("table", "source_file").parquet(path)
+        out.write.mode("overwrite").partitionBy("source_file").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -54,4 +61,4 @@ def read_ingested(spark, path: str, table: str) -> DataFrame:
     ``orders``, ``receipts`` (typed columns) or ``quarantine``."""
     columns = {"behavior": rawlog.BEHAVIOR_COLUMNS, "orders": rawlog.ORDER_COLUMNS,
                "receipts": rawlog.RECEIPT_COLUMNS, "quarantine": rawlog.REJECT_COLUMNS}[table]
-    return spark.read.parquet(os.path.join(path, f"table={table}")).select(*columns)
+    return spark.read.parquet(path).where(F.col("table") == table).select(*columns)

@@ -1,16 +1,16 @@
 """Readers for folders of headerless CSV log files.
 
 Lines are split at commas with quoting disabled, and fields are typed by the
-log's declared schema.  ``strict=True`` fails the read on the first
-malformed line (Spark's ``FAILFAST`` mode); otherwise malformed lines are
-dropped (``DROPMALFORMED``).  For a quarantine of bad lines with reasons,
-read the files as raw lines and use :mod:`shoplens.sources.rawlog`.
+log's declared schema.  A malformed line fails the read, whatever columns are
+selected.  For a quarantine of bad lines with reasons, read the files as raw
+lines and use :mod:`shoplens.sources.rawlog`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from shoplens.sources.tables import SCHEMAS
 
@@ -30,25 +30,31 @@ def csv_schema(name: str) -> StructType:
     return StructType([fields[c] for c in CSV_LAYOUTS[name]])
 
 
-def _options(reader, strict: bool):
-    return (reader.option("header", "false").option("quote", "").option("escape", "")
-                  .option("ignoreLeadingWhiteSpace", "false")
-                  .option("ignoreTrailingWhiteSpace", "false")
-                  .option("mode", "FAILFAST" if strict else "DROPMALFORMED"))
+def _decode(lines: DataFrame, name: str) -> DataFrame:
+    """Typed columns of text lines; evaluating any of them, or only counting
+    rows, fails if a line is malformed."""
+    schema = csv_schema(name).add("malformed", StringType())
+    row = F.from_csv("value", schema.simpleString()[len("struct<"):-1].replace(":", " "), {
+        "quote": "", "escape": "", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"})
+    message = F.concat(F.lit(f"malformed {name} line: "), F.substring("value", 1, 200))
+    # The check is a filter, which column selection cannot leave out.
+    return (lines.select("value", row.alias("row"))
+            .where(F.when(F.col("row.malformed").isNotNull(), F.raise_error(message)).isNull())
+            .select("row.*").drop("malformed"))
 
 
-def read_log_csv(spark: SparkSession, path: str, name: str, strict: bool = True) -> DataFrame:
+def read_log_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read CSV files of log ``name`` (``user_behavior``, ``order_events``, ...)."""
-    return _options(spark.read.schema(csv_schema(name)), strict).csv(path)
+    return _decode(spark.read.text(path), name)
 
 
-def read_log_csv_stream(spark: SparkSession, path: str, name: str, strict: bool = True,
+def read_log_csv_stream(spark: SparkSession, path: str, name: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream CSV files of log ``name`` as they land in ``path``."""
-    reader = _options(spark.readStream.schema(csv_schema(name)), strict)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(path)
+    return _decode(reader.text(path), name)
 
 
 def write_log_csv(df: DataFrame, path: str, name: str) -> None:

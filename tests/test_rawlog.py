@@ -102,8 +102,31 @@ def test_csv_round_trip_and_strict_mode(spark, sf001, tmp_path):
     bad = tmp_path / "bad"
     bad.mkdir()
     (bad / "part.csv").write_text("1,create,,10\nx,pay,t,11\n")
+    read = csvfiles.read_log_csv(spark, str(bad), "order_events")
+    for evaluate in (read.collect, read.count, read.select("event_type").collect):
+        with pytest.raises(Exception, match="malformed order_events line: x,pay"):
+            evaluate()
+
+
+def test_corrected_file_loses_its_rejects(spark, tmp_path):
+    from shoplens.plans import sinks
+    # Made-up log lines; the first version of the file is deliberately broken.
+    load = lambda line: sinks.write_ingest(spark.createDataFrame(
+        [("orders/a.csv", 1, line)], "file_name string, line_no bigint, line string"), out)
+    out = str(tmp_path / "ingested")
+    load("x,pay,t,11")
+    assert sinks.read_ingested(spark, out, "quarantine").count() == 1
+    load("7,pay,t,11")
+    assert sinks.read_ingested(spark, out, "quarantine").count() == 0
+    assert sinks.read_ingested(spark, out, "orders").count() == 1
+
+
+def test_failed_load_keeps_the_old_table(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from shoplens.plans import sinks
+    path = str(tmp_path / "table")
+    sinks.write_whole(spark.range(3), path)
     with pytest.raises(Exception):
-        csvfiles.read_log_csv(spark, str(bad), "order_events").collect()
-    # count() alone would not parse the fields, so collect the rows.
-    lenient = csvfiles.read_log_csv(spark, str(bad), "order_events", strict=False).collect()
-    assert [r.order_id for r in lenient] == [1]
+        sinks.write_whole(spark.range(5).where(
+            F.when(F.col("id") == 4, F.raise_error(F.lit("bad"))).isNull()), path)
+    assert spark.read.parquet(path).count() == 3
