@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import arrival, marketing, payments, sequences, traffic
+from shoplens.operators import arrival, marketing, payments, reports, sequences, traffic
 from shoplens.plans.session import configure
 from shoplens.sources import rawlog
 from shoplens.sources.tables import read_table
@@ -225,6 +225,23 @@ def behavior_log_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rawlog.strict_behavior_load(_read(spark, data_dir, "raw_log_lines"))
 
 
+# --- follow-on reports ---------------------------------------------------
+
+def order_payment_delay_percentiles_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of the time from order creation to payment, per hour of creation."""
+    return reports.payment_delay_percentiles(_read(spark, data_dir, "order_events"))
+
+
+def item_conversion_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, carts, purchases and the share of viewers who later bought, per item and day."""
+    return reports.item_conversion_daily(_read(spark, data_dir, "user_behavior"))
+
+
+def visitor_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's new visitors seen again on later days."""
+    return reports.visitor_retention_daily(_read(spark, data_dir, "user_behavior"))
+
+
 BATCH_JOBS = {
     name: fn for name, fn in list(globals().items())
     if callable(fn) and getattr(fn, "__module__", None) == __name__ and not name.startswith("_")
