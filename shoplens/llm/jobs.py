@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.llm import (bpe, kneser_ney, licences, mixing, rules, scoring, shards, simhash,
                           sketches, warc)
@@ -64,7 +65,8 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's slot in a mix that lifts small sources (weights by the
     square root of their size)."""
     docs = read(spark, data_dir, "documents")
-    placed = mixing.schedule(docs, mixing.tempered_weights(docs))
+    sizes = docs.select("doc_id", "source", F.length("text").alias("n_chars"))
+    placed = mixing.schedule(sizes, mixing.tempered_weights(docs), size=sizes["n_chars"])
     return placed.selectExpr("row.doc_id", "source", "size as n_chars", "start", "block", "slot")
 
 
