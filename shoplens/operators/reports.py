@@ -1,4 +1,5 @@
-"""Follow-on reports: payment delays, item conversion and visitor retention."""
+"""Follow-on reports: payment delays, order states, item conversion, shoppers'
+visits and retention, and the promotion channels' install funnel and retention."""
 
 from __future__ import annotations
 
@@ -6,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.timecols import epoch_day, floor_to, ticks, to_timestamp_col
+from shoplens.operators.payments import match_payments
 
 PERCENTS = (50, 90, 95, 99)
 
@@ -72,3 +74,99 @@ def visitor_retention_daily(behavior: DataFrame) -> DataFrame:
     return (active.withColumn("cohort_users", whole)
             .select("cohort_day", "day_number", "cohort_users", "active_users",
                     (F.col("active_users") / F.col("cohort_users")).alias("retention_rate")))
+
+
+def user_sessions(behavior: DataFrame, gap="30 minutes") -> DataFrame:
+    """Visits of every shopper, ended by more than ``gap`` without activity:
+    ``user_id, session_start, session_end, events, items, pv, cart, fav, buy``.
+
+    Rows are counted per second and item first.  Only a user's distinct seconds
+    are put in order, so a very active user's group is bounded by the time span."""
+    kinds = ("pv", "cart", "fav", "buy")
+    counts = behavior.groupBy("user_id", "timestamp", "item_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        *[F.count_if(F.col("behavior") == kind).alias(kind) for kind in kinds])
+    in_order = Window.partitionBy("user_id").orderBy("timestamp")
+    before = F.lag("timestamp").over(in_order)
+    opens = F.when(before.isNull() | (F.col("timestamp") - before > ticks(gap)), F.col("timestamp"))
+    seconds = (behavior.select("user_id", "timestamp").distinct().withColumn("opens", opens)
+               .select("user_id", "timestamp", F.max("opens").over(in_order).alias("start")))
+    items = (counts.join(seconds, ["user_id", "timestamp"]).groupBy("user_id", "start", "item_id")
+             .agg(F.max("timestamp").alias("last"),
+                  *[F.sum(name).alias(name) for name in ("events", *kinds)]))
+    return (items.groupBy("user_id", "start")
+            .agg(F.max("last").alias("last"), F.count("item_id").alias("items"),
+                 *[F.sum(name).alias(name) for name in ("events", *kinds)])
+            .select("user_id", to_timestamp_col("start").alias("session_start"),
+                    to_timestamp_col("last").alias("session_end"), "events", "items", *kinds))
+
+
+def order_status(orders: DataFrame, receipt_log: DataFrame) -> DataFrame:
+    """State of every order: ``confirmed`` by a receipt in the matching band of
+    any of its payments, ``paid`` or ``open``, with its creation, first payment
+    and first confirming receipt: ``order_id, status, created_time, paid_time,
+    receipt_time, pay_channel``."""
+    paid = F.col("tx_id").isNotNull() & (F.col("tx_id") != "")
+    states = orders.groupBy("order_id").agg(
+        F.min(F.when(F.col("event_type") == "create", F.col("event_time"))).alias("created_time"),
+        F.min(F.when(paid, F.col("event_time"))).alias("paid_time"))
+    confirmed = (match_payments(orders, receipt_log).groupBy("order_id")
+                 .agg(F.min(F.struct("receipt_time", "receipt_seq", "pay_channel")).alias("first")))
+    status = (F.when(F.col("first").isNotNull(), "confirmed")
+              .when(F.col("paid_time").isNotNull(), "paid").otherwise("open"))
+    return states.join(confirmed, "order_id", "left").select(
+        "order_id", status.alias("status"), "created_time", "paid_time", "first.receipt_time",
+        "first.pay_channel")
+
+
+def channel_install_funnel(marketing: DataFrame) -> DataFrame:
+    """Users per promotion channel who viewed the app, later downloaded it and
+    still later installed it: ``channel, viewers, downloaders, installers,
+    install_rate``.  A null channel is a group of its own.
+
+    The earliest view, the earliest download after it and an install after that
+    decide; each step aggregates to one row per channel and user."""
+    def step(kind: str, after: DataFrame | None = None) -> DataFrame:
+        rows = (marketing.where(F.col("behavior") == kind)
+                .select(F.struct("channel", "user_id").alias("who"), "timestamp"))
+        if after is not None:
+            rows = (rows.join(after.select("who", F.col("at").alias("from")), "who")
+                    .where(F.col("timestamp") > F.col("from")))
+        return rows.groupBy("who").agg(F.min("timestamp").alias("at"))
+
+    # A struct with a null field still equals itself, so null channels join.
+    viewed = step("view")
+    downloaded = step("download", viewed)
+    installed = step("install", downloaded)
+    reached = [found.select("who.channel", F.lit(i).alias("step"))
+               for i, found in enumerate((viewed, downloaded, installed))]
+    return (reached[0].union(reached[1]).union(reached[2]).groupBy("channel")
+            .agg(*[F.count_if(F.col("step") == i).alias(name)
+                   for i, name in enumerate(("viewers", "downloaders", "installers"))])
+            .withColumn("install_rate", F.col("installers") / F.col("viewers")))
+
+
+def channel_install_retention(marketing: DataFrame, within="7 days") -> DataFrame:
+    """Installs per promotion channel and day, and how many of them the same
+    user undid ``within`` the given time, on any channel: ``channel, day,
+    installs, lost, retention_rate``.
+
+    The next uninstall is looked up among the user's rows of the same day, then
+    among one summary row per later day, so no task orders all rows of a user."""
+    removed = F.when(F.col("behavior") == "uninstall", F.col("timestamp"))
+    rows = (marketing.where(F.col("behavior").isin("install", "uninstall"))
+            .select("user_id", "channel", "behavior", "timestamp",
+                    epoch_day("timestamp", "ms").alias("day")))
+    same_day = (Window.partitionBy("user_id", "day").orderBy("timestamp")
+                .rangeBetween(1, Window.unboundedFollowing))
+    later_days = (Window.partitionBy("user_id").orderBy("day")
+                  .rowsBetween(1, Window.unboundedFollowing))
+    days = (rows.groupBy("user_id", "day").agg(F.min(removed).alias("first"))
+            .select("user_id", "day", F.min("first").over(later_days).alias("later")))
+    installs = (rows.withColumn("soon", F.min(removed).over(same_day))
+                .where("behavior = 'install'").join(days, ["user_id", "day"]))
+    undone = F.coalesce("soon", "later") <= F.col("timestamp") + ticks(within, "ms")
+    return (installs.groupBy("channel", "day")
+            .agg(F.count(F.lit(1)).alias("installs"), F.count_if(undone).alias("lost"))
+            .withColumn("retention_rate",
+                        (F.col("installs") - F.col("lost")) / F.col("installs")))

@@ -242,6 +242,26 @@ def visitor_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.visitor_retention_daily(_read(spark, data_dir, "user_behavior"))
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shoppers' visits, ended by 30 minutes of inactivity."""
+    return reports.user_sessions(_read(spark, data_dir, "user_behavior"))
+
+
+def order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's state: open, paid or confirmed by a receipt."""
+    return reports.order_status(*_both(spark, data_dir))
+
+
+def channel_install_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per channel who viewed, then downloaded, then installed the app."""
+    return reports.channel_install_funnel(_read(spark, data_dir, "marketing_history"))
+
+
+def channel_install_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Installs per channel and day, and how many were undone within 7 days."""
+    return reports.channel_install_retention(_read(spark, data_dir, "marketing_history"))
+
+
 BATCH_JOBS = {
     name: fn for name, fn in list(globals().items())
     if callable(fn) and getattr(fn, "__module__", None) == __name__ and not name.startswith("_")

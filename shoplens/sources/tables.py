@@ -76,6 +76,7 @@ RAW_LOG_LINES = _schema(
 SCHEMAS: dict[str, StructType] = {
     "user_behavior": USER_BEHAVIOR,
     "marketing_events": MARKETING_EVENTS,
+    "marketing_history": MARKETING_EVENTS,
     "login_events": LOGIN_EVENTS,
     "order_events": ORDER_EVENTS,
     "receipt_events": RECEIPT_EVENTS,

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("user_behavior", "marketing_events", "login_events", "order_events",
+TABLES = ("user_behavior", "marketing_events", "marketing_history", "login_events", "order_events",
           "receipt_events", "raw_log_lines")
 
 
