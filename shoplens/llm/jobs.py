@@ -94,4 +94,4 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a model trained on six sevenths
     of them."""
-    return scoring.score(read(spark, data_dir, "documents"), word_bpe_path())
+    return scoring.score(read(spark, data_dir, "documents"), word_bpe_path(), language="lang")

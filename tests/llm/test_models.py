@@ -70,13 +70,38 @@ def test_scores_cover_all_documents(spark, monkeypatch):
     monkeypatch.setattr(scoring, "FREQUENT_WORDS", 4)  # the other words take the join
     docs, _ = corpus(spark, 60)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    rows = scoring.score(docs, path).collect()
-    assert len(rows) == 62
+    plain = {r.doc_id: r for r in scoring.score(docs, path).collect()}
+    rows = scoring.score(docs, path, language="lang").collect()
+    assert len(rows) == len(plain) == 62
+    assert all(r.base_score == pytest.approx(plain[r.doc_id].base_score) for r in rows)
     empty = next(r for r in rows if r.doc_id == 60)
     assert empty.n_tokens == 1 and empty.score < 0
     assert all(r.n_tokens == 81 for r in rows if r.doc_id is not None and r.doc_id < 60)
 
 
+def test_spelling_chances_add_up_within_each_class():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    speller = scoring.Speller(scoring.bpe.read_spec(path), {b"river": 5, b"rivers": 2, b"old": 1}, 3)
+    total = np.zeros(scoring.CLASSES)
+    for i, kind in enumerate(speller.classes):
+        total[kind] += np.exp(speller.inside([i]))
+    assert np.allclose(total[np.unique(speller.classes)], 1)
+
+
+def test_scores_beat_word_frequencies_on_held_out_documents(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "FIT_STEPS", 200)
+    rng = random.Random(5)
+    words = {"en": "the river runs past old houses".split(),
+             "de": "der fluss zieht an alten orten".split()}
+    docs = spark.createDataFrame(
+        [(i, " ".join(rng.choices(words[lang], k=60)), lang)
+         for i in range(200) for lang in [rng.choice(["en", "de"])]],
+        "doc_id bigint, text string, lang string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    held = scoring.score(docs, path, language="lang").where("held_out").toPandas()
+    assert len(held) > 10 and held["score"].sum() > held["base_score"].sum()
+
+
 def test_mix_stays_within_a_block_of_the_targets(spark):
     docs = spark.range(3000).selectExpr(
         "id as doc_id", "repeat('x', 10) as text", "'keep' as slot",
