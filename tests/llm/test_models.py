@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -81,13 +82,30 @@ def test_scores_cover_all_documents(spark, monkeypatch):
 
 def test_spelling_chances_add_up_within_each_class():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    speller = scoring.Speller(scoring.bpe.read_spec(path), {b"river": 5, b"rivers": 2, b"old": 1}, 3)
+    spec = scoring.bpe.read_spec(path)
+    pairs = scoring.count_pairs(spec, {b"river": 5, b"rivers": 2, b"old": 1})
+    speller = scoring.Speller(spec, pairs, 3)
     total = np.zeros(scoring.CLASSES)
     for i, kind in enumerate(speller.classes):
-        total[kind] += np.exp(speller.inside([i]))
+        total[kind] += np.exp(speller.inside(np.array([i]), np.array([0])))[0]
     assert np.allclose(total[np.unique(speller.classes)], 1)
 
 
+def test_held_out_documents_teach_nothing(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "FIT_STEPS", 20)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    kept = [i for i in range(200) if zlib.crc32(str(i).encode()) % 7 == 2]
+    rows = [(i, "the river runs past old houses") for i in range(60) if i not in kept]
+    # Made-up words that no training document has.
+    rows.append((kept[0], "zorbling quaxly"))
+    found = []
+    for more in ([], [(i, "zorbly quaxling zorbler") for i in kept[1:9]]):
+        docs = spark.createDataFrame(rows + more, "doc_id bigint, text string").coalesce(1)
+        scores = {r.doc_id: r.score for r in scoring.score(docs, path).collect()}
+        found.append(scores[kept[0]])
+    assert found[0] == pytest.approx(found[1], abs=1e-9)
+
+
 def test_scores_beat_word_frequencies_on_held_out_documents(spark, monkeypatch):
     monkeypatch.setattr(scoring, "FIT_STEPS", 200)
     rng = random.Random(5)
