@@ -106,6 +106,19 @@ def test_held_out_documents_teach_nothing(spark, monkeypatch):
     assert found[0] == pytest.approx(found[1], abs=1e-9)
 
 
+def test_attention_model_learns_from_whole_documents(spark):
+    spec = scoring.bpe.read_spec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    halves = [b"old river ", b"green fields "]
+    pairs = scoring.count_pairs(spec, {w: 9 for half in halves for w in half.split()})
+    speller = scoring.Speller(spec, pairs, 1)
+    docs = spark.createDataFrame([(1, "".join(half.decode() * 4000 for half in halves), False)],
+                                 "doc_id bigint, text string, held_out boolean")
+    model = scoring.train(docs, spark.sparkContext.broadcast(speller), passes=30)
+    for half in halves:
+        rows = speller.windows((half * 100).split())
+        assert attention.log_chances(model, rows[1:-1]).mean() > -0.5
+
+
 def test_scores_beat_word_frequencies_on_held_out_documents(spark, monkeypatch):
     monkeypatch.setattr(scoring, "FIT_STEPS", 200)
     rng = random.Random(5)
