@@ -37,6 +37,23 @@ def test_classifier_and_rules_on_unlabelled_documents(spark):
     assert rules.fit_rules(docs, none) == []
 
 
+def test_small_language_beside_a_dominant_one(spark):
+    """A small language is judged by its own level, not by the common one's."""
+    rng = random.Random(7)
+    words = {"en": "the river runs past old houses and green fields".split(),
+             "xx": "qyzo vukwi jaxxu zogqe wyvja kuqzi".split()}
+    mixed = words["en"] + ["zq#", "$xj", "vv%k"]
+    # Made-up texts; the last twenty English ones are part junk, and not trusted.
+    rows = [(i, " ".join(rng.choice(mixed if i >= 1080 else words[lang]) for _ in range(80)), lang)
+            for i in range(1100) for lang in ["xx" if 1000 <= i < 1080 else "en"]]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    labels = docs.where("doc_id < 1020").selectExpr("doc_id", "1 as quality")
+    assert set(kneser_ney.fit_classifier(docs, labels).limits) == {"en", "xx"}
+    kept = {r.doc_id: r.kept for r in kneser_ney.classify(docs, labels).collect()}
+    assert all(kept[i] for i in range(1020, 1080))
+    assert not any(kept[i] for i in range(1080, 1100))
+
+
 def test_chances_add_up():
     counts = np.zeros(kneser_ney.ALPHABET ** kneser_ney.ORDER, np.int64)
     counts[np.random.default_rng(0).integers(0, len(counts), 5000)] += 1
