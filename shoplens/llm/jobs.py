@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (bpe, kneser_ney, licences, mixing, rules, scoring, shards, simhash,
-                          sketches, warc)
+from shoplens.llm import (alignment, bpe, collocations, kneser_ney, licences, mixing, nearest,
+                          rules, scoring, shards, simhash, sketches, warc)
 from shoplens.plans.session import configure, shared_dir
 from shoplens.sources.tables import table_path
 
@@ -95,3 +95,22 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a model trained on six sevenths
     of them."""
     return scoring.score(read(spark, data_dir, "documents"), word_bpe_path(), language="lang")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies go together in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align(read(spark, data_dir, "documents"),
+                           os.path.join(folder, "byte_bpe_50k.json"),
+                           os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest.search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def collocations_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations.mine(read(spark, data_dir, "documents"))
