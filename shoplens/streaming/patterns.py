@@ -1,92 +1,108 @@
 """Ordered per-key patterns on streams: login-failure bursts, consecutive
 failures, order payment timeouts and one-to-one payment reconciliation.
 
-Rows reach a state function unsorted and spread over micro-batches, so each
-key keeps a small buffer of rows that are not yet complete (keys share state
-groups by hash bucket, see :func:`_run`).  A row is
-complete once the watermark has passed its event time: every row at or
-before that time has then arrived (later ones would be late).  Complete rows
-are processed in ``(time, seq)`` order, exactly as the batch operators
-define the patterns; a key's event-time timeout brings it back when the
-watermark passes its next deadline, so bursts, waits and timeouts close even
-if the key sees no more rows.  Results are appended to a Parquet sink whose
-commit log makes them exactly-once across restarts.
+Rows arrive unsorted and spread over micro-batches.  Each key therefore keeps
+its rows in list state until they are complete: once the watermark has passed
+a row's event time, every row at or before that time has arrived.  An
+event-time timer then hands the key's rows to the pattern in ``(time, seq)``
+order, exactly as the batch operators define them, and is set again for the
+next time at which something can become certain.  Bursts, waits and timeouts
+so close even if the key sees no more rows.  What a pattern must remember of
+rows it has passed, such as a payment that waits for its receipt, is one value
+in the key's state.  Results are appended to a Parquet sink whose commit log
+makes them exactly-once across restarts.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shoplens.functions.timecols import ticks
 from shoplens.operators.payments import payments, receipts
 from shoplens.streaming.sinks import apply_trigger
 from shoplens.streaming.windows import event_time
 
-# One state row per key bucket: the pickled {key: [buffer, carry, deadline]}.
-_STATE = StructType([StructField("keys", BinaryType())])
-KEY_BUCKETS = 256
-
-
-def _run(events: DataFrame, keys: list[str], columns: list[str], delay, step,
-         out_schema: StructType, output: str, checkpoint: str, trigger: dict | None,
-         partition_by: list[str] | None = None, buckets: int = KEY_BUCKETS) -> StreamingQuery:
-    """Drive ``step(key, rows, carry, wm_ms) -> (out_rows, rows, carry,
-    deadline_ms)`` for every key of ``events``.
-
-    Keys are hashed into ``buckets`` state groups, and each group keeps a
-    dictionary of its keys' buffers, carried values and deadlines.  One
-    Python call then serves many keys, instead of one call per key and
-    micro-batch; a key is stepped when it has new rows or its deadline has
-    passed, and the group's event-time timeout is its earliest deadline."""
-
-    def fn(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        per_key = pickle.loads(state.get[0]) if state.exists else {}
-        touched = set()
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for key, part in pdf.groupby(keys, sort=False, dropna=False):
-                    key = key if isinstance(key, tuple) else (key,)
-                    entry = per_key.setdefault(key, [[], None, None])
-                    entry[0].extend(part[columns].itertuples(index=False, name=None))
-                    touched.add(key)
-        wm = state.getCurrentWatermarkMs()
-        out = []
-        for key in list(per_key):
-            buffer, carry, deadline = per_key[key]
-            if key not in touched and (deadline is None or deadline >= wm):
-                continue
-            rows, buffer, carry, deadline = step(key, buffer, carry, wm)
-            out.extend(rows)
-            if not buffer and carry is None:
-                del per_key[key]
-            else:
-                per_key[key] = [buffer, carry, deadline]
-        if not per_key:
-            state.remove()
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class OrderedPattern(StatefulProcessor):
+    """Calls ``step(key, rows, carry, watermark_ms)`` for a key when its timer
+    expires.  ``step`` returns ``(results, rows to keep, carry, deadline_ms)``:
+    the key is due again once the watermark is past the deadline."""
+
+    def __init__(self, step: Callable, row: StructType, carry: StructType, result: StructType):
+        self.step, self.row, self.carry_type = step, row, carry
+        self.time, self.columns, self.result = row[0].name, row.names, result.names
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.rows = handle.getListState("rows", self.row)
+        self.carry = handle.getValueState("carry", self.carry_type)
+        self.due = handle.getValueState("due", "at bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        new = [tuple(row[name] for name in self.columns) for row in rows]
+        self.rows.appendList(new)
+        # No row is complete yet: the watermark only moves between micro-batches.
+        at = _ms(min(row[0] for row in new)) + 1
+        due = self.due.get()
+        if due is None or at < due[0]:
+            if due is not None:
+                self.handle.deleteTimer(due[0])
+            self._set_timer(at)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        results, rows, carry, deadline = self.step(
+            key, list(self.rows.get()), self.carry.get(), timerValues.getCurrentWatermarkInMs())
+        if rows:
+            self.rows.put(rows)
         else:
-            state.update((pickle.dumps(per_key),))
-            pending = [d for _, _, d in per_key.values() if d is not None]
-            state.setTimeoutTimestamp(max(min(pending) if pending else wm + 1, wm + 1))
-        if out:
-            # As objects: with a null beside them, pandas would make large ids floats.
-            yield pd.DataFrame(out, columns=out_schema.fieldNames(), dtype=object)
-
-    hashed = events.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    grouped = hashed.groupBy("_bucket").applyInPandasWithState(
-        fn, out_schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    writer = (grouped.writeStream.format("parquet").outputMode("append")
+            self.rows.clear()
+        if carry is None:
+            self.carry.clear()
+        else:
+            self.carry.update(carry)
+        if deadline is None:
+            self.due.clear()
+        else:
+            self._set_timer(deadline + 1)
+        for result in results:
+            yield Row(**dict(zip(self.result, result)))
+
+    def _set_timer(self, at: int) -> None:
+        self.handle.registerTimer(at)
+        self.due.update((at,))
+
+
+def _run(events: DataFrame, key: str, columns: list[str], step: Callable, result: StructType,
+         output: str, checkpoint: str, trigger: dict | None, carry: list[str] = (),
+         partition_by: list[str] = ()) -> StreamingQuery:
+    """Start a pattern over the rows of each ``key``.  ``columns`` are kept of a
+    row, its event time first; ``carry`` are those that ``step`` carries on."""
+    row = StructType([events.schema[name] for name in columns])
+    kept = StructType([events.schema[name] for name in carry or columns[:1]])
+    matches = (events.select(key, "ts", *columns).groupBy(key)
+               .transformWithState(OrderedPattern(step, row, kept, result), result, "append",
+                                   "eventTime"))
+    writer = (matches.writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return apply_trigger(writer, trigger).start()
+    # Lists and timers need this state store; a started query keeps its own settings.
+    conf = events.sparkSession.conf
+    before = conf.get(PROVIDER)
+    conf.set(PROVIDER, ROCKSDB)
+    try:
+        return apply_trigger(writer, trigger).start()
+    finally:
+        conf.set(PROVIDER, before)
 
 
 def _ms(t) -> int:
@@ -122,8 +138,8 @@ def login_fail_bursts_stream(logins: DataFrame, output: str, checkpoint: str, de
         return out, rows, None, deadline
 
     fails = event_time(logins.where(F.col("event_type") == F.lit(fail_value)), "event_time", delay)
-    return _run(fails, ["user_id"], ["event_time", "seq", "ip"], delay, step, BURST_SCHEMA,
-                output, checkpoint, trigger)
+    return _run(fails, "user_id", ["event_time", "seq", "ip"], step, BURST_SCHEMA, output,
+                checkpoint, trigger)
 
 
 CONSECUTIVE_SCHEMA = StructType([StructField("user_id", LongType()),
@@ -163,8 +179,9 @@ def consecutive_login_fails_stream(logins: DataFrame, output: str, checkpoint: s
         return out, rows, carry, deadline
 
     rows = event_time(logins, "event_time", delay)
-    return _run(rows, ["user_id"], ["event_time", "seq", "event_type", "ip"], delay, step,
-                CONSECUTIVE_SCHEMA, output, checkpoint, trigger)
+    return _run(rows, "user_id", ["event_time", "seq", "event_type", "ip"], step,
+                CONSECUTIVE_SCHEMA, output, checkpoint, trigger,
+                carry=["event_time", "seq", "event_type"])
 
 
 # --- orders ----------------------------------------------------------------
@@ -211,8 +228,8 @@ def order_timeouts_stream(orders: DataFrame, output: str, checkpoint: str, delay
         return out, keep, None, deadline
 
     rows = event_time(orders, "event_time", delay)
-    return _run(rows, ["order_id"], ["event_time", "seq", "event_type"], delay, step,
-                TIMEOUT_SCHEMA, output, checkpoint, trigger, partition_by=["status"])
+    return _run(rows, "order_id", ["event_time", "seq", "event_type"], step, TIMEOUT_SCHEMA,
+                output, checkpoint, trigger, partition_by=["status"])
 
 
 # --- payments and receipts -------------------------------------------------
@@ -236,13 +253,10 @@ def reconcile_payments_stream(orders: DataFrame, receipt_log: DataFrame, output:
     :func:`shoplens.operators.payments.reconcile_payments`)."""
     waits = {0: ticks(pay_wait), 1: ticks(receipt_wait)}
 
-    def number(order_id):
-        return None if order_id is None else int(order_id)
-
     def single(tx, r):
         t, side, s, order_id, channel = r
         if side == 0:
-            return (tx, "pay_only", number(order_id), t, s, None, None, None)
+            return (tx, "pay_only", order_id, t, s, None, None, None)
         return (tx, "receipt_only", None, None, None, t, s, channel)
 
     def step(key, buffer, carry, wm):
@@ -254,7 +268,7 @@ def reconcile_payments_stream(orders: DataFrame, receipt_log: DataFrame, output:
             r = rows[i]
             if carry is not None and carry[1] != r[1] and r[0] <= carry[0] + waits[carry[1]]:
                 p, q = (carry, r) if carry[1] == 0 else (r, carry)
-                out.append((tx, "matched", number(p[3]), p[0], p[2], q[0], q[2], q[4]))
+                out.append((tx, "matched", p[3], p[0], p[2], q[0], q[2], q[4]))
                 carry = None
             else:
                 if carry is not None:
@@ -265,23 +279,19 @@ def reconcile_payments_stream(orders: DataFrame, receipt_log: DataFrame, output:
         if carry is not None and _ms(carry[0] + waits[carry[1]]) < wm:
             out.append(single(tx, carry))
             carry = None
-        if rows:
-            deadline = _ms(rows[0][0])
-        elif carry is not None:
-            deadline = _ms(carry[0] + waits[carry[1]])
-        else:
-            deadline = None
-        return out, rows, carry, deadline
+        due = [_ms(r[0]) for r in rows[:1]]
+        if carry is not None:
+            due.append(_ms(carry[0] + waits[carry[1]]))
+        return out, rows, carry, min(due, default=None)
 
     p = payments(orders).select("tx_id", F.lit(0).alias("side"), F.col("pay_time").alias("t"),
-                                F.col("pay_seq").alias("s"),
-                                # Text, as receipts have none and pandas has no null integers.
-                                F.col("order_id").cast("string").alias("order_id"),
+                                F.col("pay_seq").alias("s"), "order_id",
                                 F.lit(None).cast("string").alias("pay_channel"))
     r = receipts(receipt_log).select("tx_id", F.lit(1).alias("side"),
                                      F.col("receipt_time").alias("t"),
                                      F.col("receipt_seq").alias("s"),
-                                     F.lit(None).cast("string").alias("order_id"), "pay_channel")
+                                     F.lit(None).cast("bigint").alias("order_id"), "pay_channel")
     both = event_time(p, "t", delay).unionByName(event_time(r, "t", delay))
-    return _run(both, ["tx_id"], ["t", "side", "s", "order_id", "pay_channel"], delay, step,
-                RECONCILE_SCHEMA, output, checkpoint, trigger, partition_by=["status"])
+    columns = ["t", "side", "s", "order_id", "pay_channel"]
+    return _run(both, "tx_id", columns, step, RECONCILE_SCHEMA, output, checkpoint, trigger,
+                carry=columns, partition_by=["status"])

@@ -39,11 +39,11 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def latest_per_key(df: DataFrame, keys, version_col: str = "batch") -> DataFrame:
-    """Upsert view of versioned rows: for each key, the row of the newest batch."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    newest = df.groupBy(*keys).agg(F.max(version_col).alias(version_col))
-    return df.join(newest, [*keys, version_col])
+def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
+    """Replace the partitions of a Parquet table that ``df`` holds in full; all
+    others stay as they are.  Doing it again gives the same table."""
+    (df.repartition(partition).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
 
 
 def apply_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
@@ -83,3 +83,10 @@ def console_sink(df: DataFrame, label: str | None = None, checkpoint: str | None
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()
+
+
+def late_rows(query: StreamingQuery) -> int:
+    """Rows that a query has dropped since it started because the watermark had
+    passed them, as far as its recent progress reports reach."""
+    return sum(operator["numRowsDroppedByWatermark"]
+               for progress in query.recentProgress for operator in progress["stateOperators"])

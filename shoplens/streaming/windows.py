@@ -5,37 +5,31 @@ hour is written once, when the watermark passes its end.
 
 Sliding windows are not aggregated per window on the stream (a 1-hour
 window sliding by 5 seconds would put every event into 720 state rows).
-Instead the stream keeps counts per key and pane; a pane is appended to a
-pane store once the watermark passes its end.  Each micro-batch then
-finalises exactly the windows whose panes are now all closed, by running the
-batch sliding-window operator over the stored panes of those windows only.
-Windows are written once each, into a per-batch folder, so a replayed
-micro-batch replaces its own output.  :func:`flush_hot_items_stream` and
-:func:`flush_channel_counts_stream` finalise the windows that became complete
-after the last closed pane, for example when a replay has caught up.
+Instead the stream counts per key and pane, and the batch sliding-window
+operator computes the windows that a micro-batch closes or changes from the
+stored panes (see :mod:`shoplens.streaming.statelog`).  Results are Parquet
+tables partitioned by blocks of time; a micro-batch replaces the blocks it
+touches as a whole, so a table holds each window once and a repeated
+micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.functions.hashing import bitmap_offset
-from shoplens.functions.timecols import ticks, to_timestamp_col
+from shoplens.functions.timecols import floor_to, ticks, to_timestamp_col
 from shoplens.operators.sliding import counts_from_panes, top_n_from_panes
 from shoplens.operators.traffic import BITMAP_BITS, PAGE_VIEW
-from shoplens.streaming.sinks import (
-    batch_sink,
-    file_sink,
-    latest_per_key,
-    read_batches,
-    write_batch,
-)
+from shoplens.streaming.sinks import batch_sink, file_sink, replace_partitions
+from shoplens.streaming.statelog import StateLog
 
 
 def event_time(df: DataFrame, time_col: str, delay, time_unit: str = "s") -> DataFrame:
@@ -79,10 +73,8 @@ def unique_visitors_bloom_stream(events: DataFrame, output: str, checkpoint: str
     """Keep each hour's bitmap estimate of distinct page-view users current.
 
     State is one 32,768-bit chunk per (hour, chunk), so an hour never holds
-    more than its ``bits``-bit bitmap.  Changed chunks are emitted in update
-    mode; each micro-batch stores their set-bit counts and writes the new
-    totals of the affected hours, and :func:`read_bloom_stream` returns the
-    newest total per hour (an upsert keyed by ``window_end``)."""
+    more than its ``bits``-bit bitmap.  The output is a Parquet table with one
+    row per hour, ``window_end, uv``, replaced as the hour goes on."""
     size_t = ticks(size)
     pos = bitmap_offset(F.col("user_id"), bits) + 1
     # Grouping by the event-time window lets the watermark drop an hour's
@@ -95,76 +87,62 @@ def unique_visitors_bloom_stream(events: DataFrame, output: str, checkpoint: str
               .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
               .select(F.unix_seconds(F.col("window.start")).alias("w"), "chunk",
                       F.bitmap_count("bitmap").alias("set_bits")))
-    chunk_store = os.path.join(output, "_chunks")
-    hours = os.path.join(output, "hours")
+    log = StateLog(os.path.join(output, "_state"), ["w", "chunk"])
+    clock = Clock(delay)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            # The hours a batch changes are those still open under the
-            # watermark, a short list.  Stored chunks are sorted by hour, so
-            # Parquet statistics skip the row groups of other hours.
+            # The hours still open under the watermark, a short list.
             touched = [r[0] for r in batch.select("w").distinct().collect()]
-            if not touched:
-                return
-            write_batch(batch.sortWithinPartitions("w", "chunk"), chunk_store, batch_id)
+            current = log.add(batch, batch_id)
         finally:
             batch.unpersist()
-        stored = read_batches(batch.sparkSession, chunk_store).where(F.col("w").isin(touched))
-        current = (latest_per_key(stored, ["w", "chunk"])
-                   .groupBy("w").agg(F.sum("set_bits").alias("uv"))
-                   .select(to_timestamp_col(F.col("w") + size_t).alias("window_end"), "uv"))
-        write_batch(current, hours, batch_id)
+        if touched:
+            hours = (current.where(F.col("w").isin(touched))
+                            .groupBy(F.col("w").alias("hour")).agg(F.sum("set_bits").alias("uv")))
+            replace_partitions(
+                hours.withColumn("window_end", to_timestamp_col(F.col("hour") + size_t)),
+                output, "hour")
+        passed = clock.watermark_ms() // 1000
+        log.finish(current, batch_id, F.col("w") + size_t > passed, passed)
 
-    return batch_sink(chunks, handle, checkpoint, trigger, mode="update")
+    clock.query = batch_sink(chunks, handle, checkpoint, trigger, mode="update")
+    return clock.query
 
 
 def read_bloom_stream(spark: SparkSession, output: str) -> DataFrame:
-    """Current hourly estimates written by :func:`unique_visitors_bloom_stream`."""
-    return latest_per_key(read_batches(spark, os.path.join(output, "hours")),
-                          "window_end").select("window_end", "uv")
-
-
-# --- sliding windows from closed panes -----------------------------------
-
-_PROGRESS_SCHEMA = StructType([StructField("mark", LongType()),
-                               StructField("closed_to", LongType())])
-
-
-def _sliding_paths(output: str) -> tuple[str, str, str]:
-    return (os.path.join(output, "_panes"), os.path.join(output, "_progress"),
-            os.path.join(output, "windows"))
-
-
-def _finalise(spark: SparkSession, output: str, mark: int, closed_to: int,
-              compute, size_t: int) -> None:
-    """Write the windows ending in (previous closed_to, closed_to]."""
-    panes_path, progress_path, windows_path = _sliding_paths(output)
-    progress = read_batches(spark, progress_path, _PROGRESS_SCHEMA)
-    done = progress.where(F.col("mark") < mark).agg(F.max("closed_to")).first()[0]
-    lo = done if done is not None else None
-    if lo is not None and closed_to <= lo:
-        return
-    panes = read_batches(spark, panes_path)
-    bucket = F.col("bucket")
-    if lo is not None:
-        panes = panes.where((bucket >= F.floor(F.lit(lo - size_t) / size_t))
-                            & (F.col("pane_start") >= lo - size_t))
-    panes = (panes.where((bucket <= F.floor(F.lit(closed_to) / size_t))
-                         & (F.col("pane_start") < closed_to))
-                  .drop("batch", "bucket"))
-    result = compute(panes)
-    end = F.col("window_end")
-    result = result.where(end <= closed_to)
-    if lo is not None:
-        result = result.where(end > lo)
-    write_batch(result, windows_path, mark)
-    write_batch(spark.createDataFrame([(mark, closed_to)], _PROGRESS_SCHEMA), progress_path, mark)
+    """Hourly estimates written by :func:`unique_visitors_bloom_stream`."""
+    return spark.read.parquet(output).select("window_end", "uv")
 
 
+class Clock:
+    """The watermark of the micro-batch that a query is running, from its last
+    progress report: the latest event time seen before, less the delay.  In the
+    first micro-batch after a start it is not known yet and taken as 0."""
+
+    def __init__(self, delay):
+        self.delay_ms = int(ticks(delay)) * 1000
+        self.query: StreamingQuery | None = None
+
+    def watermark_ms(self) -> int:
+        progress = self.query and self.query.lastProgress
+        seen = progress["eventTime"] if progress else {}
+        times = [(name, datetime.fromisoformat(seen[name])) for name in ("watermark", "max")
+                 if name in seen]
+        return max([round(time.timestamp() * 1000) - (name == "max") * self.delay_ms
+                    for name, time in times], default=0)
+
+
+# --- sliding windows from panes ---------------------------------------------
+
 def _sliding_stream(events: DataFrame, keys: list[str], time_col: str, time_unit: str,
-                    delay, size_t: int, slide_t: int, pane_t: int, compute,
-                    output: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+                    delay, size_t: int, slide_t: int, compute: Callable, output: str,
+                    checkpoint: str, trigger: dict | None, live: bool = False) -> StreamingQuery:
+    """Keep the table of sliding windows that ``compute`` makes of pane counts.
+    Each window appears once it is complete, or if ``live`` with its first row,
+    to be replaced whenever it changes."""
+    pane_t = math.gcd(size_t, slide_t)
     unit = "seconds" if time_unit == "s" else "milliseconds"
     start = F.col("window.start")
     pane_start = F.unix_seconds(start) if time_unit == "s" else F.unix_millis(start)
@@ -172,36 +150,48 @@ def _sliding_stream(events: DataFrame, keys: list[str], time_col: str, time_unit
              .groupBy(F.window("ts", f"{pane_t} {unit}"), *keys)
              .agg(F.count(F.lit(1)).alias("cnt"))
              .select(*keys, pane_start.alias("pane_start"), "cnt"))
-    panes_path, _, _ = _sliding_paths(output)
+    log = StateLog(os.path.join(output, "_state"), [*keys, "pane_start"])
+    clock = Clock(delay)
+    # Windows are stored in blocks as long as a window, by their end.
+    block = floor_to("window_end", size_t)
+
+    def publish(current: DataFrame, blocks: Callable) -> None:
+        rows = compute(current).withColumn("block", block).where(blocks(F.col("block")))
+        for name in ("window_start", "window_end"):
+            if name in rows.columns:
+                rows = rows.withColumn(name, to_timestamp_col(name, time_unit))
+        replace_partitions(rows, output, "block")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        pane = F.col("pane_start")
         batch = batch.persist()
         try:
-            top = batch.agg(F.max("pane_start")).first()[0]
-            if top is None:
-                return
-            # Panes are stored by window-sized time bucket, so finalising a
-            # range of windows reads only the buckets it needs.
-            write_batch(batch.withColumn("bucket", F.floor(F.col("pane_start") / size_t)),
-                        panes_path, batch_id, partition_by=["bucket"])
+            changed = (batch.groupBy(floor_to(pane, size_t).alias("block"))
+                            .agg(F.max(pane).alias("last")).collect())
+            current = log.add(batch, batch_id)
         finally:
             batch.unpersist()
-        _finalise(batch.sparkSession, output, 2 * batch_id, top + pane_t, compute, size_t)
-
-    return batch_sink(panes, handle, checkpoint, trigger)
-
-
-def _flush(spark: SparkSession, output: str, query: StreamingQuery, compute, size_t: int,
-           time_unit: str) -> None:
-    """Finalise windows that ended before the stream's watermark but after its
-    last closed pane (call after the stream has stopped or caught up)."""
-    progress = query.lastProgress or {}
-    wm_text = (progress.get("eventTime") or {}).get("watermark")
-    if not wm_text:
-        return
-    wm_ms = int(spark.sql(f"select unix_millis(timestamp'{wm_text}')").first()[0])
-    closed_to = wm_ms // 1000 if time_unit == "s" else wm_ms
-    _finalise(spark, output, 2 * int(progress.get("batchId", 0)) + 1, closed_to, compute, size_t)
+        before = log.progress(batch, batch_id)
+        passed = clock.watermark_ms() // (1000 if time_unit == "s" else 1)
+        if live:
+            # A pane's rows lie in windows that end in its own block or the next.
+            touched = sorted({r["block"] + i for r in changed for i in (0, size_t)})
+            if touched:
+                publish(current.where(floor_to(pane, size_t).isin(
+                            sorted({b - i for b in touched for i in (0, size_t)}))),
+                        lambda b: b.isin(touched))
+        else:
+            # The stream hands over a pane when the watermark has passed its end.
+            passed = max([passed, before or 0, *[r["last"] + pane_t for r in changed]])
+            if passed > (before or 0):
+                first = (before or 0) // size_t * size_t
+                publish(current.where(pane >= first - size_t),
+                        lambda b: (b >= first) & (F.col("window_end") <= passed))
+        log.finish(current, batch_id, pane >= passed // size_t * size_t - 2 * size_t, passed)
+
+    clock.query = batch_sink(panes, handle, checkpoint, trigger,
+                             mode="update" if live else "append")
+    return clock.query
 
 
 def _top_n_compute(key: str, scope: list[str], size_t: int, slide_t: int, n: int):
@@ -219,54 +209,36 @@ def _channel_compute(size_t: int, slide_t: int):
 
 def top_n_stream(events: DataFrame, output: str, checkpoint: str, delay, key: str = "item_id",
                  scope=(), size="1 hour", slide="5 minutes", n: int = 3,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Append each sliding window's top ``n`` values of ``key`` by page views
-    (per ``scope`` columns, such as the category) once all the window's panes
-    are closed; rows with a null ``key`` or scope value are ignored.  Read the
-    result with :func:`read_top_n_stream`."""
+                 trigger: dict | None = None, live: bool = False) -> StreamingQuery:
+    """Keep a table of each sliding window's top ``n`` values of ``key`` by page
+    views (per ``scope`` columns, such as the category); rows with a null
+    ``key`` or scope value are ignored.  A window appears once complete or, if
+    ``live``, after the first micro-batch with a row in it, and its ranking is
+    replaced whenever it changes.  Read it with :func:`read_top_n_stream`."""
     scope = list(scope)
     size_t, slide_t = ticks(size), ticks(slide)
     rows = events.where(F.col("behavior") == F.lit(PAGE_VIEW))
     for c in [key, *scope]:
         rows = rows.where(F.col(c).isNotNull())
     return _sliding_stream(rows, [*scope, key], "timestamp", "s", delay, size_t, slide_t,
-                           math.gcd(size_t, slide_t),
-                           _top_n_compute(key, scope, size_t, slide_t, n),
-                           output, checkpoint, trigger)
-
-
-def flush_top_n_stream(spark: SparkSession, output: str, query: StreamingQuery,
-                       key: str = "item_id", scope=(), size="1 hour", slide="5 minutes",
-                       n: int = 3) -> None:
-    """Finalise the rankings of windows closed by the watermark after the last
-    closed pane of a stopped or caught-up :func:`top_n_stream`."""
-    size_t, slide_t = ticks(size), ticks(slide)
-    _flush(spark, output, query, _top_n_compute(key, list(scope), size_t, slide_t, n),
-           size_t, "s")
+                           _top_n_compute(key, scope, size_t, slide_t, n), output, checkpoint,
+                           trigger, live)
 
 
 def read_top_n_stream(spark: SparkSession, output: str, key: str = "item_id",
                       scope=()) -> DataFrame:
     """Rankings written by :func:`top_n_stream`:
     ``window_end, scope..., rank, key, view_count``."""
-    rows = read_batches(spark, _sliding_paths(output)[2])
-    return rows.select(to_timestamp_col("window_end").alias("window_end"), *scope, "rank",
-                       key, "view_count")
+    return spark.read.parquet(output).select("window_end", *scope, "rank", key, "view_count")
 
 
 def hot_items_stream(events: DataFrame, output: str, checkpoint: str, delay,
                      size="1 hour", slide="5 minutes", n: int = 3,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, live: bool = False) -> StreamingQuery:
     """The ``n`` most viewed items of each sliding window, as a stream
     (:func:`top_n_stream` by ``item_id``)."""
     return top_n_stream(events, output, checkpoint, delay, "item_id", (), size, slide, n,
-                        trigger)
-
-
-def flush_hot_items_stream(spark: SparkSession, output: str, query: StreamingQuery,
-                           size="1 hour", slide="5 minutes", n: int = 3) -> None:
-    """:func:`flush_top_n_stream` for :func:`hot_items_stream`."""
-    flush_top_n_stream(spark, output, query, "item_id", (), size, slide, n)
+                        trigger, live)
 
 
 def read_hot_items_stream(spark: SparkSession, output: str) -> DataFrame:
@@ -277,26 +249,16 @@ def read_hot_items_stream(spark: SparkSession, output: str) -> DataFrame:
 def channel_counts_stream(events: DataFrame, output: str, checkpoint: str, delay,
                           size="1 day", slide="5 seconds", exclude: str = "uninstall",
                           trigger: dict | None = None) -> StreamingQuery:
-    """Append each sliding window's counts per (channel, behaviour) once all
-    its panes are closed; read with :func:`read_channel_counts_stream`."""
+    """Keep a table of each complete sliding window's counts per (channel,
+    behaviour); read with :func:`read_channel_counts_stream`."""
     size_t, slide_t = ticks(size, "ms"), ticks(slide, "ms")
     kept = events.where(F.col("behavior").isNull() | (F.col("behavior") != F.lit(exclude)))
     return _sliding_stream(kept, ["channel", "behavior"], "timestamp", "ms", delay,
-                           size_t, slide_t, math.gcd(size_t, slide_t),
-                           _channel_compute(size_t, slide_t), output, checkpoint, trigger)
-
-
-def flush_channel_counts_stream(spark: SparkSession, output: str, query: StreamingQuery,
-                                size="1 day", slide="5 seconds") -> None:
-    """Finalise the counts of windows closed by the watermark after the last
-    closed pane of a stopped or caught-up :func:`channel_counts_stream`."""
-    size_t, slide_t = ticks(size, "ms"), ticks(slide, "ms")
-    _flush(spark, output, query, _channel_compute(size_t, slide_t), size_t, "ms")
+                           size_t, slide_t, _channel_compute(size_t, slide_t), output,
+                           checkpoint, trigger)
 
 
 def read_channel_counts_stream(spark: SparkSession, output: str) -> DataFrame:
     """Counts written by :func:`channel_counts_stream`."""
-    rows = read_batches(spark, _sliding_paths(output)[2])
-    return rows.select(to_timestamp_col("window_start", "ms").alias("window_start"),
-                       to_timestamp_col("window_end", "ms").alias("window_end"),
-                       "channel", "behavior", "count")
+    return spark.read.parquet(output).select("window_start", "window_end", "channel",
+                                             "behavior", "count")

@@ -15,6 +15,7 @@ from shoplens.sources.tables import (
     read_table_stream,
 )
 from shoplens.streaming import joins, patterns, sinks, windows
+from shoplens.streaming.statelog import StateLog
 
 T0 = 1_772_409_600
 ONCE = {"availableNow": True}
@@ -60,14 +61,15 @@ def test_page_views_and_hot_items_stream(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(f"{tmp}/pv").collect())) == \
         sorted(map(tuple, batch.collect()))
 
-    query = run_twice(spark, tmp + "/hot", {"ub": (USER_BEHAVIOR, first, second, closing)},
-                      lambda s: windows.hot_items_stream(s["ub"], f"{tmp}/hi", f"{tmp}/hi_chk",
-                                                         delay=20000, slide="5 minutes",
-                                                         trigger=ONCE))
-    windows.flush_hot_items_stream(spark, f"{tmp}/hi", query, "1 hour", "5 minutes", 3)
-    got = windows.read_hot_items_stream(spark, f"{tmp}/hi").where(F.col("item_id") >= 0)
-    want = traffic.hot_items(spark.createDataFrame(rows, USER_BEHAVIOR))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    want = sorted(map(tuple, traffic.hot_items(spark.createDataFrame(rows, USER_BEHAVIOR))
+                      .collect()))
+    for live in (False, True):
+        out = f"{tmp}/hot{live}"
+        run_twice(spark, out, {"ub": (USER_BEHAVIOR, first, second, closing)},
+                  lambda s: windows.hot_items_stream(s["ub"], f"{out}/t", f"{out}/c", delay=20000,
+                                                     slide="5 minutes", trigger=ONCE, live=live))
+        got = windows.read_hot_items_stream(spark, f"{out}/t").where(F.col("item_id") >= 0)
+        assert sorted(map(tuple, got.collect())) == want, live
 
 
 def test_login_and_order_patterns_stream(spark, tmp_path):
@@ -140,11 +142,9 @@ def test_top_items_per_category_stream(spark, tmp_path):
             for i in range(300)]
     closing = (-1, -1, -1, "pv", T0 + END)
     first, second = split(rows)
-    query = run_twice(spark, tmp, {"ub": (USER_BEHAVIOR, first, second, closing)},
-                      lambda s: windows.top_n_stream(s["ub"], f"{tmp}/c", f"{tmp}/c_chk",
-                                                     delay=20000, key="item_id",
-                                                     scope=["category_id"], trigger=ONCE))
-    windows.flush_top_n_stream(spark, f"{tmp}/c", query, "item_id", ["category_id"])
+    run_twice(spark, tmp, {"ub": (USER_BEHAVIOR, first, second, closing)},
+              lambda s: windows.top_n_stream(s["ub"], f"{tmp}/c", f"{tmp}/c_chk", delay=20000,
+                                             key="item_id", scope=["category_id"], trigger=ONCE))
     got = windows.read_top_n_stream(spark, f"{tmp}/c", "item_id", ["category_id"]) \
         .where(F.col("item_id") >= 0)
     want = traffic.hot_items_per_category(spark.createDataFrame(rows, USER_BEHAVIOR))
@@ -206,3 +206,67 @@ def test_landing_folder_given_as_an_address(spark, tmp_path):
                              {"availableNow": True}).awaitTermination()
         rows = ingest.read_ingested(spark, out, "orders").collect()
         assert [(r.file_name, r.line_no, r.order_id) for r in rows] == [("orders/a.csv", 1, 7)]
+
+
+def test_rankings_change_while_the_window_is_open(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    rows = []
+    for i in range(4):
+        new = [(1, (i * 7 + j) % 4, 1, "pv", T0 + i * 900 + j) for j in range(1 + i % 3)]
+        rows += new
+        land(spark, folder, new, USER_BEHAVIOR, parts=1)
+        stream = read_table_stream(spark, folder, "user_behavior")
+        windows.hot_items_stream(stream, out, str(tmp_path / "chk"), delay=3600, trigger=ONCE,
+                                 live=True).awaitTermination()
+        want = traffic.hot_items(spark.createDataFrame(rows, USER_BEHAVIOR)).collect()
+        got = windows.read_hot_items_stream(spark, out).collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, want)), i
+
+
+def test_state_log_after_failures(spark, tmp_path):
+    """Every step runs twice, as after a failure; old keys expire in snapshots."""
+    log = StateLog(str(tmp_path), ["k"], every=3)
+    for i in range(11):
+        for _ in range(2):
+            changed = spark.createDataFrame([(i, i), (i // 2, 100 + i)], "k bigint, v bigint")
+            current = log.add(changed.where("k > 0").dropDuplicates(["k"]), i)
+            assert log.progress(changed, i) == (i - 1 if i else None)
+            log.finish(current, i, F.col("k") >= i - 6, i)
+    want = {k: 100 + 2 * k + 1 for k in range(3, 5)} | {5: 110} | {k: k for k in range(6, 11)}
+    assert {r.k: r.v for r in current.where("k >= 3").collect()} == want
+    assert current.where("k = 1").count() == 0
+    assert len(os.listdir(tmp_path)) == 3 + 2 + 2
+
+
+def test_late_rows_are_dropped_and_counted(spark, tmp_path):
+    """A failure that arrives after the watermark has passed it joins no burst."""
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    late = 0
+    # Made-up accounts; ids too large for a double must stay exact.
+    user = 2**53 + 1
+    for rows in ([(user, None, "fail", T0 + i, i) for i in range(2)],
+                 [(7, None, "fail", T0 + 5000, 5)],
+                 [(user, None, "fail", T0 + 2, 9), (7, None, "fail", T0 + 5001, 6)],
+                 [(8, None, "fail", T0 + END, 7)]):
+        land(spark, folder, rows, LOGIN_EVENTS, parts=1)
+        query = patterns.login_fail_bursts_stream(
+            read_table_stream(spark, folder, "login_events"), out, str(tmp_path / "chk"),
+            delay=100, trigger=ONCE)
+        query.awaitTermination()
+        late += sinks.late_rows(query)
+    got = spark.read.schema(patterns.BURST_SCHEMA).parquet(out).collect()
+    assert sorted((r.user_id, r.seq, r.fail_count) for r in got) == [(7, 5, 2), (user, 0, 2)]
+    assert late == 1
+
+
+def test_visitor_estimates_are_one_row_an_hour(spark, tmp_path):
+    tmp = str(tmp_path)
+    rows = [(i % 90, 1, 1, "pv", T0 + (i * 613) % 9000) for i in range(300)]
+    first, second = split(rows)
+    run_twice(spark, tmp, {"ub": (USER_BEHAVIOR, first, second, (-1, -1, 1, "pv", T0 + END))},
+              lambda s: windows.unique_visitors_bloom_stream(s["ub"], f"{tmp}/out", f"{tmp}/chk",
+                                                             delay=20000, trigger=ONCE))
+    got = spark.read.parquet(f"{tmp}/out").orderBy("window_end").collect()
+    want = traffic.unique_visitors_bloom(spark.createDataFrame(rows, USER_BEHAVIOR)) \
+        .orderBy("window_end").collect()
+    assert [(r.window_end, r.uv) for r in got][:-1] == [tuple(r) for r in want]
