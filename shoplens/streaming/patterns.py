@@ -15,8 +15,10 @@ makes them exactly-once across restarts.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
@@ -86,6 +88,8 @@ def _run(events: DataFrame, key: str, columns: list[str], step: Callable, result
          partition_by: list[str] = ()) -> StreamingQuery:
     """Start a pattern over the rows of each ``key``.  ``columns`` are kept of a
     row, its event time first; ``carry`` are those that ``step`` carries on."""
+    # Spark also starts the pattern in a process that has no access to this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     row = StructType([events.schema[name] for name in columns])
     kept = StructType([events.schema[name] for name in carry or columns[:1]])
     matches = (events.select(key, "ts", *columns).groupBy(key)
