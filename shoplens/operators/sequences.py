@@ -84,14 +84,15 @@ def _walk_runs(keys: list[str], time_col: str, within: int):
 
 def anchored_bursts(rows: DataFrame, keys, time_col: str, seq_col: str, within,
                     min_count: int = 2, first_cols=(), distinct_col: str | None = None,
-                    time_unit: str = "s") -> DataFrame:
+                    time_unit: str = "s", with_last: bool = False) -> DataFrame:
     """Greedy bursts per key: in ``(time, seq)`` order the first row not yet in
     a burst, at ``t0``, opens a burst holding every row of the key with
     ``time <= t0 + within``; the next row after those opens the next one.
 
     Returns one row per burst with at least ``min_count`` rows: the keys,
     the opening row's ``time``, ``seq`` and ``first_cols``, ``burst_count``
-    and, when ``distinct_col`` is given, ``distinct_count``.
+    and, when ``distinct_col`` is given, ``distinct_count``; ``with_last`` adds
+    the last row's ``time`` and ``seq`` as the structure ``burst_last``.
 
     Which times open bursts depends only on the key's distinct times, so
     rows are first reduced to one per (key, time).  A gap longer than
@@ -129,6 +130,8 @@ def anchored_bursts(rows: DataFrame, keys, time_col: str, seq_col: str, within,
     aggs = [F.count(F.lit(1)).alias("burst_count"), opening.alias("_first")]
     if distinct_col:
         aggs.append(F.count_distinct(distinct_col).alias("distinct_count"))
+    if with_last:
+        aggs.append(F.max(F.struct(time_col, seq_col)).alias("burst_last"))
     bursts = (rows.join(anchors, [*keys, time_col])
                   .groupBy(*keys, "_anchor").agg(*aggs)
                   .where(F.col("burst_count") >= min_count))
@@ -137,6 +140,8 @@ def anchored_bursts(rows: DataFrame, keys, time_col: str, seq_col: str, within,
             *[F.col("_first")[c].alias(c) for c in first_cols], "burst_count"]
     if distinct_col:
         cols.append("distinct_count")
+    if with_last:
+        cols.append("burst_last")
     return bursts.select(*cols)
 
 
@@ -166,6 +171,58 @@ def ip_fail_bursts(df: DataFrame, within="2 seconds", min_count: int = 2,
                     F.col("distinct_count").alias("accounts"))
 
 
+def login_fail_then_success(df: DataFrame, within="2 seconds", min_count: int = 2,
+                            follow="60 seconds", fail_value: str = FAIL,
+                            success_value: str = "success") -> DataFrame:
+    """Likely account takeovers: a failure burst, then at most ``follow`` after its
+    last failure a success from an address new to the account.
+
+    One row per burst: ``burst_seq, user_id, burst_time, fail_count,
+    success_seq, success_time, ip, known_ips``, where ``known_ips`` counts the
+    addresses from which the account had succeeded before.  A success without
+    an address is no takeover and makes none known.
+
+    An address is new at its first success only, so successes are reduced to
+    one per account and address before anything is ordered.  Bursts and these
+    first successes meet within pieces of time as long as ``follow``, so an
+    attacked account is spread over many tasks."""
+    follow_t = ticks(follow)
+    bursts = anchored_bursts(df.where(F.col("event_type") == F.lit(fail_value)), ["user_id"],
+                             "event_time", "seq", within, min_count, with_last=True)
+    at = F.struct("event_time", "seq")
+    new = (df.where((F.col("event_type") == F.lit(success_value)) & F.col("ip").isNotNull())
+             .groupBy("user_id", "ip").agg(F.min(at).alias("at"))
+             .withColumn("piece", floor_to("at.event_time", follow_t)))
+    # Addresses known before: those of earlier pieces of time, then those within.
+    account = Window.partitionBy("user_id").orderBy("piece")
+    earlier = (new.groupBy("user_id", "piece").agg(F.count(F.lit(1)).alias("n"))
+                  .withColumn("earlier", F.sum("n").over(account) - F.col("n")).drop("n"))
+    within_piece = Window.partitionBy("user_id", "piece").orderBy("at")
+    new = (new.join(earlier, ["user_id", "piece"])
+              .withColumn("known_ips", F.col("earlier") + F.row_number().over(within_piece) - 1))
+    success = F.struct("at", "ip", "known_ips")
+    ends = bursts.select("user_id", floor_to("burst_last.event_time", follow_t).alias("piece"),
+                         F.col("burst_last").alias("at"), F.struct(
+                             F.col("seq").alias("burst_seq"), F.col("event_time").alias("burst_time"),
+                             F.col("burst_count").alias("fail_count")).alias("burst"))
+    # The next new address in the burst's piece of time, else the first one in the next piece.
+    following = within_piece.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    together = ends.withColumn("success", F.lit(None).cast(new.select(success).schema[0].dataType))
+    together = together.unionByName(
+        new.select("user_id", "piece", "at", success.alias("success")), allowMissingColumns=True)
+    first = (new.groupBy("user_id", (F.col("piece") - follow_t).alias("piece"))
+                .agg(F.min(success).alias("later")))
+    return (together.withColumn("success", F.min("success").over(following))
+                    .where(F.col("burst").isNotNull())
+                    .join(first, ["user_id", "piece"], "left")
+                    .withColumn("success", F.coalesce("success", "later"))
+                    .where(F.col("success.at.event_time") <= F.col("at.event_time") + follow_t)
+                    .select("burst.burst_seq", "user_id", "burst.burst_time", "burst.fail_count",
+                            F.col("success.at.seq").alias("success_seq"),
+                            F.col("success.at.event_time").alias("success_time"), "success.ip",
+                            "success.known_ips"))
+
+
 def consecutive_login_fails(df: DataFrame, within="2 seconds",
                             fail_value: str = FAIL) -> DataFrame:
     """Each failure whose directly preceding row of the same account (any

@@ -14,7 +14,8 @@ import argparse
 
 from shoplens.plans import jobs
 from shoplens.plans.session import build_session
-from shoplens.plans.sinks import write_by_status, write_ingest, write_table, write_whole
+from shoplens.plans.sinks import (load_raw_logs, write_by_status, write_ingest, write_table,
+                                  write_whole)
 from shoplens.sources.tables import read_table
 
 # First folder of the files that each ingest job decodes.
@@ -40,6 +41,9 @@ def main(argv=None) -> None:
         write_ingest(lines.where(lines["file_name"].startswith(INGEST_KINDS[args.job] + "/")),
                      args.output)
         return
+    if args.job == "raw_log_load":
+        load_raw_logs(read_table(spark, args.data, "raw_log_lines"), args.output)
+        return
     df = jobs.BATCH_JOBS[args.job](spark, args.data)
     if args.job == "behavior_log_strict_load":
         write_whole(df, args.output)

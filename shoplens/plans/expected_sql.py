@@ -21,8 +21,9 @@ def names() -> list[str]:
 def statement(name: str) -> str:
     """The expected-result statement of job ``name``."""
     text = (resources.files("shoplens.plans") / "sql" / f"{name}.sql").read_text()
-    if "{reconcile_payments}" in text:
-        text = text.replace("{reconcile_payments}", statement("reconcile_payments"))
+    for part in ("reconcile_payments", "raw_log_rejects"):
+        if f"{{{part}}}" in text:
+            text = text.replace(f"{{{part}}}", statement(part))
     return text
 
 

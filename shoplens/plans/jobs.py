@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import arrival, marketing, payments, reports, sequences, traffic
-from shoplens.plans.session import configure
+from shoplens.operators import (arrival, marketing, payments, reports, sequences, together,
+                                traffic)
+from shoplens.plans.session import configure, shared_dir
+from shoplens.plans.sinks import load_raw_logs
 from shoplens.sources import rawlog
 from shoplens.sources.tables import read_table
 
@@ -225,6 +227,11 @@ def behavior_log_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rawlog.strict_behavior_load(_read(spark, data_dir, "raw_log_lines"))
 
 
+def raw_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all raw log files into typed tables and audit every file."""
+    return load_raw_logs(_read(spark, data_dir, "raw_log_lines"), shared_dir(spark, "raw-logs"))
+
+
 # --- follow-on reports ---------------------------------------------------
 
 def order_payment_delay_percentiles_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,6 +269,16 @@ def channel_install_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.channel_install_retention(_read(spark, data_dir, "marketing_history"))
 
 
+def login_fail_then_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure bursts followed within a minute by a success from a new address."""
+    return sequences.login_fail_then_success(_read(spark, data_dir, "login_events"))
+
+
+def items_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item, the 10 items most often viewed by the same shoppers on the same day."""
+    return together.items_viewed_together(_read(spark, data_dir, "user_behavior"))
+
+
 BATCH_JOBS = {
     name: fn for name, fn in list(globals().items())
     if callable(fn) and getattr(fn, "__module__", None) == __name__ and not name.startswith("_")

@@ -62,3 +62,65 @@ def read_ingested(spark, path: str, table: str) -> DataFrame:
     columns = {"behavior": rawlog.BEHAVIOR_COLUMNS, "orders": rawlog.ORDER_COLUMNS,
                "receipts": rawlog.RECEIPT_COLUMNS, "quarantine": rawlog.REJECT_COLUMNS}[table]
     return spark.read.parquet(path).where(F.col("table") == table).select(*columns)
+
+
+LOADED = {"behavior": rawlog.BEHAVIOR_COLUMNS, "orders": rawlog.ORDER_COLUMNS,
+          "receipts": rawlog.RECEIPT_COLUMNS, "quarantine": rawlog.REJECT_COLUMNS}
+NUMBERS = {"line_no": "bigint", "user_id": "bigint", "item_id": "bigint", "category_id": "int",
+           "timestamp": "bigint", "order_id": "bigint", "event_time": "bigint"}
+
+
+def load_raw_logs(raw: DataFrame, path: str) -> DataFrame:
+    """Load log files into one typed table per kind, ``path/behavior``,
+    ``path/orders`` and ``path/receipts``, and their bad lines with a reason
+    into ``path/quarantine``; returns :func:`audit_raw_logs` of these files.
+
+    All tables are partitioned by source file.  Loading a file again replaces
+    its rows and its bad lines, and leaves other files alone.  So that a file
+    that has lost its last row or last bad line replaces them too, its
+    partitions always hold a line 0 without values; :func:`read_loaded` leaves
+    it out."""
+    spark = raw.sparkSession
+    staged = shared_dir(spark, "decoded-lines")
+    rawlog.decode_lines(raw).write.parquet(staged)
+    decoded = spark.read.parquet(staged)
+    files = decoded.select("file_name", "kind", F.lit(0).cast("bigint").alias("line_no")).distinct()
+    valid = F.col("reason").isNull()
+    for table, columns in LOADED.items():
+        rows = (decoded.where(~valid) if table == "quarantine"
+                else decoded.where(valid & (F.col("kind") == table)))
+        known = files if table == "quarantine" else files.where(F.col("kind") == table)
+        (rows.unionByName(known, allowMissingColumns=True)
+             .select(*columns, F.col("file_name").alias("source_file"))
+             .repartition("source_file").sortWithinPartitions("source_file", "line_no")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("source_file").parquet(f"{path}/{table}"))
+    return audit_raw_logs(spark, path).join(files.select("file_name"), "file_name", "left_semi")
+
+
+def _loaded_table(spark, path: str, table: str) -> DataFrame:
+    schema = ", ".join(f"{name} {NUMBERS.get(name, 'string')}" for name in LOADED[table])
+    return spark.read.schema(schema).parquet(f"{path}/{table}")
+
+
+def read_loaded(spark, path: str, table: str) -> DataFrame:
+    """Rows of ``behavior``, ``orders``, ``receipts`` or ``quarantine`` as
+    written by :func:`load_raw_logs`."""
+    return _loaded_table(spark, path, table).where("line_no > 0").select(*LOADED[table])
+
+
+def audit_raw_logs(spark, path: str) -> DataFrame:
+    """Lines of every loaded file by outcome, counted in the tables themselves:
+    ``file_name, kind, lines, loaded, rejected``."""
+    line = F.when(F.col("line_no") > 0, 1).otherwise(0).cast("bigint")
+    rejected = _loaded_table(spark, path, "quarantine").select(
+        "file_name", "kind", F.lit(0).cast("bigint").alias("loaded"), line.alias("rejected"))
+    counts = rejected
+    for kind in rawlog.LAYOUTS:
+        counts = counts.unionByName(_loaded_table(spark, path, kind).select(
+            "file_name", F.lit(kind).alias("kind"), line.alias("loaded"),
+            F.lit(0).cast("bigint").alias("rejected")))
+    return (counts.groupBy("file_name", "kind")
+                  .agg(F.sum("loaded").alias("loaded"), F.sum("rejected").alias("rejected"))
+                  .select("file_name", "kind", (F.col("loaded") + F.col("rejected")).alias("lines"),
+                          "loaded", "rejected"))
