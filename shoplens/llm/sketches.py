@@ -13,10 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import saved
-
 K = 128
 SHINGLE = 5
+ROWS_IN_RANGE = 5_000  # documents of neighbouring ids handled by one task
+MOST_RANGES = 5_000    # beyond, ranges hold more rows; tasks sort them on disk if need be
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -69,30 +69,43 @@ def to_text(a: Column) -> Column:
     return F.array_join(F.transform(a, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
 
 
-def neighbours(ids: DataFrame) -> DataFrame:
-    """The next id of every distinct id in ascending order, the first after the
-    last: ``(id, next_id, size, ...)`` for ``ids(id, size)``, with the previous
-    id and its size too.  Null ids are left out.
+def id_ranges(ids: DataFrame) -> Column:
+    """A column that deals the rows of ``ids(id)`` into ranges of about
+    ``ROWS_IN_RANGE`` rows, numbered in ascending order of ``id``.  Rows without
+    an id are spread over numbers below 0."""
+    ranges = min(ids.count() // ROWS_IN_RANGE + 1, MOST_RANGES)
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = ids.agg(F.percentile_approx("id", shares or [0.5], 10 * MOST_RANGES)).first()[0]
+    bounds = sorted(set(bounds or [])) if shares else []
+    below = F.filter(F.array(*map(F.lit, bounds)).cast("array<bigint>"), lambda b: b <= F.col("id"))
+    return F.when(F.col("id").isNull(), -1 - F.pmod(F.xxhash64("text"), F.lit(ranges))
+                  ).otherwise(F.size(below))
+
+
+def with_next(texts: DataFrame) -> DataFrame:
+    """``texts(id, text)`` with the text ``next`` of the next higher id, the
+    lowest id's after the highest; the smallest text stands for a repeated id.
 
-    Ids are dealt into ranges; only each range's ends are compared across
-    ranges, one row per range."""
-    ranges = saved(ids.where("id is not null").groupBy("id").agg(F.max("size").alias("size"))
-                   .repartitionByRange("id").withColumn("range", F.spark_partition_id()), "ids")
-    inside = Window.partitionBy("range").orderBy("id")
+    Texts move once, into ranges of ids.  Only each range's lowest id, one row,
+    is looked up by the range before it."""
+    texts = texts.withColumn("range", id_ranges(texts).cast("bigint"))
     across = Window.orderBy("range")
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = ranges.groupBy("range").agg(
-        F.min("id").alias("low"), F.max(F.struct("id", "size")).alias("high"))
-    ends = ends.select("range",
-                       F.coalesce(F.lead("low").over(across), F.first("low").over(whole))
-                       .alias("after"),
-                       F.coalesce(F.lag("high").over(across), F.last("high").over(whole))
-                       .alias("before"))
-    return (ranges.withColumn("next_id", F.lead("id").over(inside))
-            .withColumn("previous", F.lag(F.struct("id", "size")).over(inside))
-            .join(ends, "range")
-            .select("id", F.coalesce("next_id", "after").alias("next_id"),
-                    F.coalesce("previous", "before").alias("previous")))
+    lowest = texts.where("id is not null").groupBy("range").agg(F.min("id").alias("low"))
+    following = lowest.select("range", F.coalesce(
+        F.lead("low").over(across), F.first("low").over(whole)).alias("low"))
+    found = (texts.select("id", "text").join(F.broadcast(following), F.col("id") == F.col("low"))
+             .groupBy("range").agg(F.min("text").alias("after")))
+    # From the highest id down, each id's last row has its smallest text.
+    down = Window.partitionBy("range").orderBy(F.desc("id"), F.desc("text"))
+    last = F.lead("id").over(down)
+    smallest = F.when(last.isNull() | (last != F.col("id")), F.col("text"))
+    before = down.rowsBetween(Window.unboundedPreceding, -1)
+    return (texts.withColumn("smallest", smallest)
+            .withColumn("next", F.last("smallest", ignorenulls=True).over(before))
+            .join(found, "range", "left")
+            .select("id", "text", F.when(F.col("id").isNotNull(), F.coalesce("next", "after"))
+                    .alias("next")))
 
 
 def edit_resemblance(docs: DataFrame) -> DataFrame:
@@ -108,21 +121,14 @@ def edit_resemblance(docs: DataFrame) -> DataFrame:
     the last quarter and ``near_next`` is null.  Other columns are ignored."""
     texts = docs.select(docs["doc_id"].cast("bigint").alias("id"),
                         F.coalesce(docs["text"], F.lit("")).alias("text"))
-    order = neighbours(texts.select("id", F.length("text").alias("size")))
-    placed = texts.join(order, "id", "left")
-    heads = (placed.where("previous is not null")
-             .select(F.col("previous.id").alias("for_id"),
-                     F.struct(F.expr("substring(text, 1, previous.size div 4)").alias("head"),
-                              sketch(F.col("text")).alias("sketch")).alias("next"))
-             .groupBy("for_id").agg(F.min("next").alias("next")))
     edited = F.expr("concat(substring(text, 1, length(text) - length(text) div 4), "
-                    "coalesce(substring(next.head, 1, length(text) div 4), ''))")
-    return (placed.join(heads, placed["id"] == heads["for_id"], "left")
-            .select("id", "text", edited.alias("edited"), F.col("next.sketch").alias("next"))
+                    "coalesce(substring(next, 1, length(text) div 4), ''))")
+    return (with_next(texts)
+            .select("id", "text", edited.alias("edited"), "next")
             .select("id", F.length("text").cast("bigint").alias("n_chars"),
                     F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                     sketch(F.col("text")).alias("own"), sketch(F.col("edited")).alias("other"),
-                    "next")
+                    F.when(F.col("next").isNotNull(), sketch(F.col("next"))).alias("next"))
             .select(F.col("id").alias("doc_id"), "n_chars", "edited_sha256",
                     to_text(F.col("own")).alias("fingerprint"),
                     to_text(F.col("other")).alias("edited_fingerprint"),
