@@ -34,10 +34,10 @@ END = "
 WORDS = regex.compile(r"[^\t-\r \x85\xa0  -     　]+")
 # str.split() also splits at these four, which are ordinary symbols to the tokenizer.
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
-# Words, and pieces of words, remembered per Python worker; about 150 bytes each.
-CACHED_TEXTS = 400_000
+# Words, and pieces of words, remembered per Python worker; about 200 bytes each.
+CACHED_TEXTS = 200_000
 CACHED_CHARS = 64
-CACHED_PAIRS = 2_000_000
+CACHED_PAIRS = 500_000  # about 100 bytes each
 
 
 def byte_characters() -> list[str]:
@@ -176,15 +176,20 @@ class Vocabulary:
 
 
 class Cache(dict):
-    """Results of ``make`` by text, emptied when full."""
+    """Results of ``make`` by text.  When half of the room is used, the results
+    so far become old: those still asked for are kept, the others are dropped
+    the next time."""
 
     def __init__(self, make):
-        self.make = make
+        self.make, self.old = make, {}
 
     def __missing__(self, text: str):
-        value = self.make(text)
+        value = self.old.get(text)
+        if value is None:
+            value = self.make(text)
         if len(text) <= CACHED_CHARS:
-            if len(self) >= CACHED_TEXTS:
+            if len(self) >= CACHED_TEXTS // 2:
+                self.old = dict(self)
                 self.clear()
             self[text] = value
         return value
