@@ -77,6 +77,10 @@ def counts(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([*map(pa.array, rows.reshape(-1, len(COUNTS)).T)], COUNTS)
 
 
+# Otherwise a filter on the numbers makes a second Python worker count everything again.
+counts = counts.asNondeterministic()
+
+
 @dataclass(frozen=True)
 class Test:
     """One threshold: ``feature >= value`` or ``feature < value``."""
