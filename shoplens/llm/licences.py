@@ -1,9 +1,9 @@
 """Licence scan: find licence notices in documents.
 
-Each line, each paragraph and the whole text of a document is compared with a
-set of notice templates by the Dice coefficient of their word pairs.  A template
-is only compared with passages whose number of word pairs lies within the
-bounds that the coefficient allows for it.
+Runs of words anywhere in a text are compared with a set of notice templates by
+the Dice coefficient of their word pairs.  The best run for a template starts
+and ends with one of its pairs, so only such runs are compared, and only those
+whose number of word pairs lies within the bounds that the coefficient allows.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.common import saved
 from shoplens.llm.sketches import let
 
 # Usual notices by SPDX identifier, as projects and web pages print them.
@@ -66,6 +67,25 @@ TEMPLATES: dict[str, list[str]] = {
 }
 
 
+# Word pairs in a block of a text.
+BLOCK = 64
+# From every pair that a text shares with a template, the run of words that is
+# most similar to the template.  A run has at most ``high`` pairs of the template.
+# Where too few different ones follow, no run is similar enough.
+RUNS = """
+    transform(
+        filter(
+            transform(own, (hit, i) -> struct(
+                hit.at as first, filter(slice(own, i + 1, option.high),
+                                        next -> next.at < hit.at + 2 * option.high) as next)),
+            start -> size(array_distinct(start.next.pair)) >= option.low),
+        start -> array_max(transform(start.next, (hit, i) -> transform(
+            array(size(array_distinct(slice(start.next.pair, 1, i + 1)))),
+            same -> struct(
+                2 * same / (hit.at - start.first - i + same + size(option.pairs)) as similarity,
+                start.first as first, hit.at as last))[0])))"""
+
+
 def word_pairs(text: str) -> list[str]:
     """Distinct pairs of neighbouring words, in lower case, without punctuation."""
     words = re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
@@ -75,11 +95,14 @@ def word_pairs(text: str) -> list[str]:
 def scan(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
          similarity: float = 0.8) -> DataFrame:
     """Licences found per document: rows ``(doc_id, licence, similarity,
-    passage)``, the best passage for each licence.  A passage counts for the
-    template it is most similar to, by at least ``similarity``.
+    passage)``, the best passage for each licence, in lower case and without
+    punctuation.  Where passages of several licences overlap, only the most
+    similar counts; of equally similar ones, that of the last name.
 
-    Null, empty and unlicensed texts give no row.  Rows with the same doc_id
-    are reported together; other columns are ignored."""
+    A passage may start and end anywhere in a line and run over several.  Its
+    pairs that are not in the template count each time they occur.  Null, empty
+    and unlicensed texts give no row.  Rows with the same doc_id are reported
+    together; other columns are ignored."""
     known = [(name, pairs) for name, texts in templates.items() for pairs in map(word_pairs, texts)]
     # |A| and |B| pairs give a coefficient of at most 2 min(|A|, |B|) / (|A| + |B|).
     ratio = similarity / (2 - similarity)
@@ -87,38 +110,45 @@ def scan(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     # A passage that is similar enough misses at most the share 1 - ratio of a
     # template's pairs, so it has one of any larger part of them.  The longest
     # pairs serve, as they are rare in other texts.
-    telling = {pair for _, pairs in known
-               for pair in sorted(pairs, key=lambda p: (-len(p), p))[
-                   :math.floor((1 - ratio) * len(pairs)) + 1]}
-    rare = {max(pair.split(), key=len) for pair in telling}
+    telling = [sorted(pairs, key=lambda p: (-len(p), p))[:math.floor((1 - ratio) * len(pairs)) + 1]
+               for _, pairs in known]
+    rare = {max(pair.split(), key=len) for pairs in telling for pair in pairs}
     array = lambda texts: F.array(*map(F.lit, sorted(texts)))
-    options = F.array(*[F.struct(F.lit(name).alias("licence"), array(pairs).alias("pairs"),
-                                 F.lit(low).alias("low"), F.lit(high).alias("high"))
-                        for (name, pairs), (low, high) in zip(known, bounds)])
-    plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}\n]+", " ")
-    candidates = docs.select(docs["doc_id"], docs["text"]).where(
-        F.arrays_overlap(F.split(plain, "[ \n]+"), array(rare)))
-    passages = let(plain, lambda text: F.array_distinct(F.concat(
-        F.split(text, "\n"), F.split(text, r"\n\s*\n"), F.array(text))))
-    spaces = lambda text: F.length(text) - F.length(F.translate(text, " \n", ""))
-    most = max(high for _, high in bounds)
-    # Distinct pairs are at most the spaces between words; a long passage may
-    # repeat itself, so the upper bound is checked on the distinct pairs below.
-    pairs_of = let(F.split(F.trim(F.translate("passage", "\n", " ")), " +"), lambda words: F.when(
-        F.size(words) > 1, F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.size(words) - 1),
-            lambda i: F.concat_ws(" ", F.element_at(words, i), F.element_at(words, i + 1))))))
-    found = (candidates.select("doc_id", F.explode(passages).alias("passage"))
-             .where(spaces(F.col("passage")) >= min(low for low, _ in bounds))
-             .withColumn("pairs", pairs_of)
-             .where((F.size("pairs") <= most) & F.arrays_overlap("pairs", array(telling))))
-    common = F.size(F.array_intersect("pairs", "option.pairs"))
-    best = (found.withColumn("option", F.explode(options))
-            .where("size(pairs) between option.low and option.high")
-            .withColumn("similarity", 2 * common / (F.size("pairs") + F.size("option.pairs")))
-            .where(F.col("similarity") >= similarity)
-            .groupBy("doc_id", "passage")
-            .agg(F.max(F.struct("similarity", "option.licence")).alias("best")))
-    return (best.groupBy("doc_id", F.col("best.licence").alias("licence"))
-            .agg(F.max(F.struct("best.similarity", "passage")).alias("best"))
-            .select("doc_id", "licence", "best.similarity", F.trim("best.passage").alias("passage")))
+    options = F.array(*[
+        F.struct(F.lit(name).alias("licence"), array(pairs).alias("pairs"),
+                 array(signs).alias("telling"), F.lit(low).alias("low"), F.lit(high).alias("high"))
+        for (name, pairs), signs, (low, high) in zip(known, telling, bounds)])
+    words = F.split(F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " ")), " ")
+    # Pairs that some template has, with their places in the text.
+    hits = let(F.col("words"), lambda w: F.filter(
+        F.transform(F.slice(w, 2, F.size(w)), lambda word, i: F.struct(
+            i.alias("at"), F.concat_ws(" ", F.get(w, i), word).alias("pair"))),
+        lambda hit: hit["pair"].isin(sorted({pair for _, pairs in known for pair in pairs}))))
+    own = F.filter("hits", lambda hit: F.array_contains("option.pairs", hit["pair"]))
+    found = (docs.select(docs["doc_id"], words.alias("words"))
+             .where(F.arrays_overlap("words", array(rare)))
+             .select("doc_id", "words", hits.alias("hits"))
+             .where(F.exists("hits", lambda hit: hit["pair"].isin(
+                 sorted({pair for pairs in telling for pair in pairs}))))
+             .withColumn("row", F.monotonically_increasing_id())
+             .withColumn("option", F.explode(options)).withColumn("own", own)
+             .where((F.size("own") >= F.col("option.low"))
+                    & F.arrays_overlap("own.pair", "option.telling"))
+             .withColumn("run", F.explode(F.expr(RUNS)))
+             .where(F.col("run.similarity") >= similarity)
+             .select("row", "doc_id", "option.licence", "run.*", F.expr(
+                 "concat_ws(' ', slice(words, run.first + 1, run.last - run.first + 2))")
+                 .alias("passage")))
+    runs = saved(found, "licence-passages")
+    # Overlapping runs share a place, so they meet in a block that both touch.
+    touched = runs.withColumn("block", F.explode(F.expr(
+        f"sequence(first div {BLOCK}, last div {BLOCK})")))
+    names = ("licence", "first", "last", "similarity")
+    others = touched.select("row", "block", *[F.col(name).alias(f"other_{name}") for name in names])
+    beaten = (touched.join(others.distinct(), ["row", "block"])
+              .where("other_licence != licence and other_first <= last and other_last >= first "
+                     "and struct(other_similarity, other_licence) > struct(similarity, licence)")
+              .select("row", *names).distinct())
+    return (runs.join(beaten, ["row", *names], "left_anti").groupBy("doc_id", "licence")
+            .agg(F.max(F.struct("similarity", "passage")).alias("best"))
+            .select("doc_id", "licence", "best.*"))

@@ -1,10 +1,12 @@
 """Training-order materialisation: token ids in shuffled, fixed-length sequences.
 
-Documents are tokenized and packed end to end into sequences of equal length.
-A keyed Feistel permutation gives each sequence a place in one global random
-order, which needs no sort of random numbers and is the same in every run.
-Each range of places is written by one task to one file.  All records have the
-same length, so a reader finds any slot by its offset and resumes there.
+Documents are tokenized and cut into pieces of equal length.  A keyed Feistel
+permutation gives each piece a place in one global random order.  A piece's
+number, which is permuted, comes from its document alone, so the order is the
+same in every run and for any split of the input.  Each range of places is
+written by one task to one file; the documents' shorter last pieces are packed
+end to end there.  All records have the same length, so a reader finds any slot
+by its offset and resumes there.
 """
 
 from __future__ import annotations
@@ -24,14 +26,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import saved
+from shoplens.llm.common import map_rows, saved
 
 LENGTH = 2048
 # How byte-level vocabularies of this kind split text before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Sequences are numbered within their task; task number and this many bits for
-# the number within the task make the input of the permutation.
-NUMBER_BITS = 32
+# A piece's number: so many bits of its document's hash, then its own number
+# within the document.
+DOCUMENT_BITS = 40
+PIECE_BITS = 20
+PLACES = 1 << DOCUMENT_BITS + PIECE_BITS
 MANIFEST = "shard int, file string, n_sequences bigint, n_tokens bigint, sha256 string"
 
 
@@ -64,43 +68,47 @@ def permute(numbers: np.ndarray, size: int, key: int, rounds: int = 6) -> np.nda
     return places.astype(np.int64)
 
 
-def sequences(docs: DataFrame, ranks: bytes, parts: int, key: int,
-              length: int = LENGTH) -> DataFrame:
-    """Packed sequences ``(place, n_tokens, tokens)``; ``tokens`` are ``length``
-    little-endian 16-bit ids.  Each document ends with the first id that the
-    vocabulary leaves free, which also fills the last sequence of a task."""
+def pieces(docs: DataFrame, ranks: bytes, key: int, length: int = LENGTH) -> DataFrame:
+    """Pieces of all documents, ``(place, tokens)``; ``tokens`` are up to
+    ``length`` little-endian 16-bit ids.  Each document ends with the first id
+    that the vocabulary leaves free."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(part: pa.RecordBatch) -> pa.RecordBatch:
         encoding = tokenizer(shared.value)
         end = encoding.max_token_value + 1
-        first = TaskContext.get().partitionId() << NUMBER_BITS
-        rest = np.empty(0, "<u2")
-
-        def packed(tokens: np.ndarray, n_tokens: np.ndarray) -> pa.RecordBatch:
-            nonlocal first
-            places = permute(np.arange(first, first + len(n_tokens)), parts << NUMBER_BITS, key)
-            first += len(n_tokens)
-            rows = pa.FixedSizeBinaryArray.from_buffers(
-                pa.binary(2 * length), len(n_tokens), [None, pa.py_buffer(tokens.tobytes())])
-            return pa.RecordBatch.from_arrays(
-                [pa.array(places), pa.array(n_tokens), rows.cast(pa.binary())],
-                ["place", "n_tokens", "tokens"])
-
-        for batch in batches:
-            for start in range(0, batch.num_rows, 128):
-                ids = [np.array([*encoding.encode_ordinary(text or ""), end], "<u2")
-                       for text in batch.column(0).slice(start, 128).to_pylist()]
-                rest = np.concatenate([rest, *ids])
-                full = len(rest) // length
-                if full:
-                    yield packed(rest[:full * length], np.full(full, length, np.int64))
-                    rest = rest[full * length:]
-        if len(rest):
-            padded = np.concatenate([rest, np.full(length - len(rest), end, "<u2")])
-            yield packed(padded, np.array([len(rest)], np.int64))
-
-    return docs.select("text").mapInArrow(run, "place bigint, n_tokens bigint, tokens binary")
+        numbers, tokens = [], []
+        for document, text in zip(*[column.to_pylist() for column in part.columns]):
+            data = np.array([*encoding.encode_ordinary(text or ""), end], "<u2").tobytes()
+            own = [data[at:at + 2 * length] for at in range(0, len(data), 2 * length)]
+            numbers.extend(range(document << PIECE_BITS, (document << PIECE_BITS) + len(own)))
+            tokens.extend(own)
+        places = permute(np.array(numbers, np.int64), PLACES, key)
+        return pa.RecordBatch.from_arrays([pa.array(places), pa.array(tokens, pa.binary())],
+                                          ["place", "tokens"])
+
+    document = F.pmod(F.xxhash64(docs["doc_id"], docs["text"]), F.lit(1 << DOCUMENT_BITS))
+    return map_rows(docs.select(document.alias("document"), docs["text"]), encoded,
+                    "place bigint, tokens binary")
+
+
+def packed(batches: Iterator[pa.RecordBatch], end: int, length: int) -> Iterator[tuple[bytes, int]]:
+    """Whole sequences of the pieces in turn, and how many tokens each lot of
+    pieces had.  ``end`` fills up the last sequence."""
+    stride, rest = 2 * length, b""
+    for batch in batches:
+        full, n_bytes = [], 0
+        for tokens in batch.column(0).to_pylist():
+            n_bytes += len(tokens)
+            if len(tokens) < stride:
+                rest += tokens
+                if len(rest) < stride:
+                    continue
+                tokens, rest = rest[:stride], rest[stride:]
+            full.append(tokens)
+        yield b"".join(full), n_bytes // 2
+    if rest:
+        yield rest + np.full(length - len(rest) // 2, end, "<u2").tobytes(), 0
 
 
 def write_shards(docs: DataFrame, ranks_path: str, folder: str, key: int = 1,
@@ -110,8 +118,10 @@ def write_shards(docs: DataFrame, ranks_path: str, folder: str, key: int = 1,
     Returns the manifest ``(shard, file, n_sequences, n_tokens, sha256,
     first_slot)``: slot ``s`` lies in the last shard with ``first_slot <= s``,
     ``2 * length * (s - first_slot)`` bytes into its file.  There are as many
-    shards as shuffle partitions unless stated.  A null text is an empty
-    document (only its end token); no documents give an empty manifest.
+    shards as shuffle partitions unless stated; the same number of shards gives
+    the same files, however the input is split.  A null text is an empty
+    document (only its end token); repeated rows are written as often as they
+    occur, next to each other; no documents give an empty manifest.
 
     A file appears under its name once complete.  A task that runs again
     writes the same bytes, so lost executors leave no trace."""
@@ -119,7 +129,7 @@ def write_shards(docs: DataFrame, ranks_path: str, folder: str, key: int = 1,
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     with open(ranks_path, "rb") as file:
         ranks = file.read()
-    parts = max(docs.rdd.getNumPartitions(), 1)
+    end = tokenizer(ranks).max_token_value + 1
     files, root = fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
     files.create_dir(root, recursive=True)
 
@@ -129,14 +139,13 @@ def write_shards(docs: DataFrame, ranks_path: str, folder: str, key: int = 1,
         name = f"shard-{shard:06d}.bin"
         unfinished = posixpath.join(root, f".{name}.{uuid.uuid4().hex}")
         out = None
-        for batch in batches:
-            if batch.num_rows:
+        for data, n in packed(batches, end, length):
+            n_tokens += n
+            if data:
                 out = out or store.open_output_stream(unfinished, compression=None)
-                data = b"".join(batch.column(1).to_pylist())
                 out.write(data)
                 digest.update(data)
-                n_sequences += batch.num_rows
-                n_tokens += sum(batch.column(0).to_pylist())
+                n_sequences += len(data) // (2 * length)
         if out:
             out.close()
             store.move(unfinished, posixpath.join(root, name))
@@ -147,10 +156,10 @@ def write_shards(docs: DataFrame, ranks_path: str, folder: str, key: int = 1,
                     ("n_tokens", pa.int64()), ("sha256", pa.string())]))
 
     # Places are spread evenly, so equal ranges of them hold equal shares.
-    share = F.expr(f"int(place div {-(-(parts << NUMBER_BITS) // shards)})")
-    written = (sequences(docs, ranks, parts, key, length)
-               .repartitionById(shards, share).sortWithinPartitions("place")
-               .select("n_tokens", "tokens").mapInArrow(run, MANIFEST))
+    share = F.expr(f"int(place div {-(-PLACES // shards)})")
+    written = (pieces(docs, ranks, key, length)
+               .repartitionById(shards, share).sortWithinPartitions("place", "tokens")
+               .select("tokens").mapInArrow(run, MANIFEST))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     return saved(written, "manifest").withColumn(
         "first_slot", F.coalesce(F.sum("n_sequences").over(before), F.lit(0)))

@@ -115,11 +115,13 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[ArchiveFile]:
         files, folder = _filesystem(self.path)
-        return [ArchiveFile(f.path) for f in files.get_file_info(fs.FileSelector(folder))
+        return [ArchiveFile(f.path) for f in files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
                 if f.is_file and f.base_name.endswith((".warc", ".warc.gz"))
                 and not f.base_name.startswith((".", "_"))]
 
-    def read(self, partition: ArchiveFile) -> Iterator[tuple]:
+    def read(self, partition: ArchiveFile | None) -> Iterator[tuple]:
+        if partition is None:  # an archive without files
+            return
         files, _ = _filesystem(self.path)
         with files.open_input_stream(partition.path, compression=None) as raw:
             stream = gzip.open(raw) if partition.path.endswith(".gz") else raw

@@ -1,5 +1,6 @@
 """Learned operators: held-out accuracy, probabilities that add up, odd rows."""
 
+import io
 import os
 import random
 import zlib
@@ -184,3 +185,23 @@ def test_archive_keeps_one_copy(spark, tmp_path):
     records = spark.read.format("warc").load(path)
     one = records.where("record_type = 'response' AND target_uri = 'http://a/1'")
     assert one.count() == 0 and records.where("target_uri = 'http://a/1'").count() == 1
+
+
+def test_archive_without_pages(spark, tmp_path):
+    none = spark.createDataFrame([], "page_id bigint, url string, html string")
+    warc.write_archive(none, str(tmp_path / "archive"))
+    assert warc.read_pages(spark, str(tmp_path / "archive")).count() == 0
+
+
+def test_unwanted_payloads_are_passed_over(spark):
+    # Two made-up records; the first one's payload is not read as HTTP.
+    record = (b"WARC/1.1\r\nWARC-Type: %s\r\nContent-Type: application/http\r\n"
+              b"Content-Length: 25\r\n\r\nHTTP/1.1 200 OK\r\n\r\npayload\r\n\r\n")
+    record = record.replace(b"25", b"26")
+    stream = io.BytesIO(record % b"request" + record % b"response")
+    lines, readline = [], stream.readline
+    reader = type("Lines", (), {"read": stream.read, "readline": lambda self: (
+        lines.append(readline()) or lines[-1])})()
+    found = list(warc.records(reader, {"record_type": {"response"}}, True))
+    assert [(row[0], row[-1]) for row in found] == [("response", b"payload")]
+    assert lines.count(b"HTTP/1.1 200 OK\r\n") == 1

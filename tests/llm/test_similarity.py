@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 import xxhash
@@ -112,3 +113,50 @@ def test_licence_notices(spark):
     ], "doc_id bigint, text string")
     assert {(r.doc_id, r.licence) for r in licences.scan(docs).collect()} == {
         (1, "MIT"), (5, "GPL-3.0")}
+
+
+def best_run(text, pairs):
+    """Highest Dice coefficient of any run of words with the pairs."""
+    words = re.sub(r"[\W_]+", " ", text.lower()).split()
+    own = [f"{a} {b}" for a, b in zip(words, words[1:])]
+    return max((2 * len(pairs & {*own[i:j]}) / (len(pairs) + len({*own[i:j]}))
+                for i in range(len(own)) for j in range(i + 1, len(own) + 1)), default=0)
+
+
+def test_notices_inside_longer_passages(spark):
+    # Made-up documents: well-known notices with other words around and inside them.
+    notices = [(name, text) for name, texts in licences.TEMPLATES.items() for text in texts]
+    rng, texts = random.Random(5), []
+    for i in range(60):
+        words = notices[i % len(notices)][1].split(" ")
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = rng.choice(["", "other", "the", "new word"])
+        around = [" ".join(rng.choices(["shop", "of", "the", "software", "license"], k=20))
+                  for _ in range(2)]
+        texts.append("\n".join([around[0] + " " + " ".join(words[:5]), " ".join(words[5:])])
+                     + " " + around[1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {}
+    for row in licences.scan(docs).collect():
+        got[row.doc_id] = max(got.get(row.doc_id, 0), row.similarity)
+    want = {}
+    for i, text in enumerate(texts):
+        best = max(best_run(text, {*licences.word_pairs(notice)}) for _, notice in notices)
+        if best >= 0.8:
+            want[i] = best
+    assert len(want) > 30 and got.keys() == want.keys()
+    assert all(abs(got[i] - want[i]) < 1e-9 for i in want)
+
+
+def test_adjacent_overlapping_and_repeated_notices(spark):
+    # Made-up documents.
+    text = ("Copyright 2024 Example Ltd. All rights reserved. Released under the MIT License. "
+            "Licensed under CC BY-SA 4.0.\n")
+    docs = spark.createDataFrame(
+        [(1, text, "x"), (1, text, "x"), (2, text * 300, "y"),
+         (3, "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+             "International License.", "z")], "doc_id bigint, text string, licence string")
+    assert {(r.doc_id, r.licence, r.similarity) for r in licences.scan(docs).collect()} == {
+        (1, "MIT", 1.0), (1, "CC-BY-SA-4.0", 1.0), (2, "MIT", 1.0), (2, "CC-BY-SA-4.0", 1.0),
+        (3, "CC-BY-NC-4.0", 1.0)}
+    assert licences.scan(docs.limit(0)).count() == 0

@@ -64,3 +64,14 @@ def test_shards_hold_every_token_once(spark, tmp_path):
     got = np.bincount(slots.ravel(), minlength=end + 1)
     assert (got[:end] == want[:end]).all()
     assert sum(r.n_tokens for r in manifest) == want.sum() + len(texts)
+
+
+def test_order_does_not_depend_on_the_input_split(spark, tmp_path):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = documents(spark, [None, "one " * 900, *[f"text {i} " * (i % 9) for i in range(80)]])
+    docs = docs.union(docs.where("doc_id < 5"))
+    files = [{(r.file, r.sha256, r.first_slot) for r in shards.write_shards(
+        docs.repartition(n), ranks, str(tmp_path / str(n)), shards=3, length=16).collect()}
+        for n in (1, 2, 7)]
+    assert len(files[0]) == 3 and files[0] == files[1] == files[2]
+    assert shards.write_shards(docs.limit(0), ranks, str(tmp_path / "none")).count() == 0
