@@ -124,25 +124,28 @@ def channel_install_funnel(marketing: DataFrame) -> DataFrame:
     still later installed it: ``channel, viewers, downloaders, installers,
     install_rate``.  A null channel is a group of its own.
 
-    The earliest view, the earliest download after it and an install after that
-    decide; each step aggregates to one row per channel and user."""
-    def step(kind: str, after: DataFrame | None = None) -> DataFrame:
-        rows = (marketing.where(F.col("behavior") == kind)
-                .select(F.struct("channel", "user_id").alias("who"), "timestamp"))
-        if after is not None:
-            rows = (rows.join(after.select("who", F.col("at").alias("from")), "who")
-                    .where(F.col("timestamp") > F.col("from")))
-        return rows.groupBy("who").agg(F.min("timestamp").alias("at"))
-
-    # A struct with a null field still equals itself, so null channels join.
-    viewed = step("view")
-    downloaded = step("download", viewed)
-    installed = step("install", downloaded)
-    reached = [found.select("who.channel", F.lit(i).alias("step"))
-               for i, found in enumerate((viewed, downloaded, installed))]
-    return (reached[0].union(reached[1]).union(reached[2]).groupBy("channel")
-            .agg(*[F.count_if(F.col("step") == i).alias(name)
-                   for i, name in enumerate(("viewers", "downloaders", "installers"))])
+    A user downloaded in time if the last download follows the first view, and
+    installed in time if a download lies between the first view and the last
+    install.  So one row per channel and user decides all but the last step,
+    which looks at the downloads once more."""
+    at = lambda kind: F.when(F.col("behavior") == kind, F.col("timestamp"))
+    who = F.struct("channel", "user_id").alias("who")  # equals itself with a null channel
+    users = (marketing.where(F.col("behavior").isin("view", "download", "install")).groupBy(who)
+             .agg(F.min(at("view")).alias("viewed"), F.max(at("download")).alias("downloaded"),
+                  F.max(at("install")).alias("installed"))
+             .where("viewed is not null"))
+    between = (marketing.where("behavior = 'download'").select(who, "timestamp")
+               .join(users.where("downloaded > viewed and installed > viewed"), "who")
+               .where("timestamp > viewed and timestamp < installed")
+               .select("who").distinct().groupBy("who.channel")
+               .agg(F.count(F.lit(1)).alias("installers")))
+    viewers = users.groupBy("who.channel").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count_if(F.col("downloaded") > F.col("viewed"))
+        .alias("downloaders"))
+    return (viewers.join(between.withColumnRenamed("channel", "name"),
+                         F.col("channel").eqNullSafe(F.col("name")), "left")
+            .select("channel", "viewers", "downloaders",
+                    F.coalesce("installers", F.lit(0)).alias("installers"))
             .withColumn("install_rate", F.col("installers") / F.col("viewers")))
 
 

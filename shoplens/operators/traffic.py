@@ -135,22 +135,17 @@ def unique_visitors_bloom(df: DataFrame, size="1 hour", bits: int = BITMAP_BITS,
     of its id and ``uv`` is the number of set bits.  It never exceeds the
     exact count, and repeats and row order do not change it.
 
-    The bitmap is built as Spark bitmap chunks of 32,768 bits per
-    (window, chunk), so memory per window is bounded by the bitmap size,
-    not by the number of users: ``window_end, uv``.  Repeated bits are removed
-    before anything is shuffled.  The rest is dealt by (window, chunk) before
-    the chunks are built, so each chunk is allocated once rather than once per
-    input task."""
+    The bitmap is held as one set of bits per (window, chunk of 32,768 bits), so
+    memory per window is bounded by the bitmap size, not by the number of users:
+    ``window_end, uv``.  Repeated bits are removed before anything is shuffled."""
     size_t = ticks(size)
     pos = bitmap_offset(F.col(user_col), bits, hash_method, seed) + 1
     chunks = (page_view_rows(df, behavior_col)
               .select(_hour_start(time_col, size).alias("w"),
                       F.bitmap_bucket_number(pos).alias("chunk"),
                       F.bitmap_bit_position(pos).alias("bit"))
-              .distinct()
-              .repartition("w", "chunk")
               .groupBy("w", "chunk")
-              .agg(F.bitmap_count(F.bitmap_construct_agg("bit")).alias("set_bits")))
+              .agg(F.size(F.collect_set("bit")).alias("set_bits")))
     return (chunks.groupBy("w").agg(F.sum("set_bits").alias("uv"))
                   .select(to_timestamp_col(F.col("w") + size_t).alias("window_end"), "uv"))
 

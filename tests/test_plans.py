@@ -35,3 +35,9 @@ def test_hot_items_shuffles_at_most_four_times(spark, sf001):
     plan = jobs.hot_items(spark, sf001)._jdf.queryExecution().executedPlan()
     text = plan.toString()
     assert text.count("Exchange hashpartitioning") <= 4
+
+
+def test_few_shuffles_of_the_bitmap_and_few_scans_of_the_funnel(spark, sf001):
+    bitmap = physical(jobs.unique_visitors_bloom(spark, sf001))
+    assert bitmap.count("Exchange hashpartitioning") == 2  # by chunk, then one row per chunk
+    assert physical(jobs.channel_install_funnel(spark, sf001)).count("FileScan parquet") <= 3
