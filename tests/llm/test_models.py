@@ -1,9 +1,11 @@
 """Learned operators: held-out accuracy, probabilities that add up, odd rows."""
 
 import io
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -89,10 +91,17 @@ def test_scores_cover_all_documents(spark, monkeypatch):
     monkeypatch.setattr(scoring, "FREQUENT_WORDS", 4)  # the other words take the join
     docs, _ = corpus(spark, 60)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    plain = {r.doc_id: r for r in scoring.score(docs, path).collect()}
     rows = scoring.score(docs, path, language="lang").collect()
-    assert len(rows) == len(plain) == 62
-    assert all(r.base_score == pytest.approx(plain[r.doc_id].base_score) for r in rows)
+    assert len(rows) == 62
+    tokens = {r.doc_id: [*(r.text or "").lower().split(), None] for r in docs.collect()}
+    held = {i: i is not None and zlib.crc32(str(i).encode()) % 7 == 2 for i in tokens}
+    known = Counter(token for i, own in tokens.items() if not held[i] for token in own)
+    for row in rows:
+        own = tokens[row.doc_id]
+        assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (
+            held[row.doc_id], len(own), sum(known[t] > 0 for t in own), known.total())
+        assert row.base_score == pytest.approx(sum(
+            math.log10((known[t] + 1) / (known.total() + len(known) + 1)) for t in own))
     empty = next(r for r in rows if r.doc_id == 60)
     assert empty.n_tokens == 1 and empty.score < 0
     assert all(r.n_tokens == 81 for r in rows if r.doc_id is not None and r.doc_id < 60)
