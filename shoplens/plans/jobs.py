@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import (arrival, marketing, payments, reports, sequences, together,
-                                traffic)
+from shoplens.operators import (arrival, customers, marketing, payments, reports, sequences,
+                                summary, together, traffic)
 from shoplens.plans.session import configure, shared_dir
 from shoplens.plans.sinks import load_raw_logs
 from shoplens.sources import rawlog
@@ -279,6 +279,26 @@ def items_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return together.items_viewed_together(_read(spark, data_dir, "user_behavior"))
 
 
+def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer scored by how recently and how often they bought."""
+    return customers.buyer_segments(_read(spark, data_dir, "user_behavior"))
+
+
+def install_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App installs credited to the promotion channels their users viewed before."""
+    return customers.install_attribution(_read(spark, data_dir, "marketing_history"))
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts that share login addresses, directly or through others."""
+    return customers.linked_accounts(_read(spark, data_dir, "login_events"))
+
+
+def shop_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per hour of traffic, orders and receipts, from the raw log lines."""
+    return summary.shop_summary(_read(spark, data_dir, "raw_log_lines"))
+
+
 BATCH_JOBS = {
     name: fn for name, fn in list(globals().items())
     if callable(fn) and getattr(fn, "__module__", None) == __name__ and not name.startswith("_")
