@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import (arrival, customers, marketing, payments, reports, sequences,
-                                summary, together, traffic)
+from shoplens.operators import (arrival, customers, marketing, payments, recommend, reports,
+                                sequences, summary, together, traffic)
 from shoplens.plans.session import configure, shared_dir
 from shoplens.plans.sinks import load_raw_logs
 from shoplens.sources import rawlog
@@ -279,6 +279,11 @@ def items_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return together.items_viewed_together(_read(spark, data_dir, "user_behavior"))
 
 
+def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every shopper, 10 items to recommend that they have not looked at yet."""
+    return recommend.item_recommendations(_read(spark, data_dir, "user_behavior"))
+
+
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored by how recently and how often they bought."""
     return customers.buyer_segments(_read(spark, data_dir, "user_behavior"))
