@@ -270,3 +270,22 @@ def test_visitor_estimates_are_one_row_an_hour(spark, tmp_path):
     want = traffic.unique_visitors_bloom(spark.createDataFrame(rows, USER_BEHAVIOR)) \
         .orderBy("window_end").collect()
     assert [(r.window_end, r.uv) for r in got][:-1] == [tuple(r) for r in want]
+
+
+def stored_rows(query):
+    return max(operator["numRowsTotal"] for progress in query.recentProgress
+               for operator in progress["stateOperators"])
+
+
+MANY = 12_000    # far more keys than the patterns have states
+
+
+def test_accounts_share_the_state_of_consecutive_failures(spark, tmp_path):
+    # Made-up accounts, each with one failure.
+    land(spark, str(tmp_path / "in"), [(i, None, "fail", T0 + i % 50, i) for i in range(MANY)],
+         LOGIN_EVENTS)
+    query = patterns.consecutive_login_fails_stream(
+        read_table_stream(spark, str(tmp_path / "in"), "login_events"), str(tmp_path / "out"),
+        str(tmp_path / "chk"), delay=100, trigger=ONCE)
+    query.awaitTermination()
+    assert stored_rows(query) < MANY
