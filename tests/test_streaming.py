@@ -289,3 +289,16 @@ def test_accounts_share_the_state_of_consecutive_failures(spark, tmp_path):
         str(tmp_path / "chk"), delay=100, trigger=ONCE)
     query.awaitTermination()
     assert stored_rows(query) < MANY
+
+
+def test_visitor_estimates_take_little_state_for_few_visitors(spark, tmp_path):
+    visitors = 2000
+    land(spark, str(tmp_path / "in"), [(i, 1, 1, "pv", T0 + i % 50) for i in range(visitors)],
+         USER_BEHAVIOR)
+    query = windows.unique_visitors_bloom_stream(
+        read_table_stream(spark, str(tmp_path / "in"), "user_behavior"), str(tmp_path / "out"),
+        str(tmp_path / "chk"), delay=100, trigger=ONCE)
+    query.awaitTermination()
+    used = max(operator["memoryUsedBytes"] for progress in query.recentProgress
+               for operator in progress["stateOperators"])
+    assert used < 2000 * visitors
