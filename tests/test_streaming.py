@@ -291,6 +291,16 @@ def test_accounts_share_the_state_of_consecutive_failures(spark, tmp_path):
     assert stored_rows(query) < MANY
 
 
+def test_visitors_of_an_hour_are_kept_in_sets(spark, tmp_path):
+    land(spark, str(tmp_path / "in"), [(i, 1, 1, "pv", T0 + i % 50) for i in range(MANY)],
+         USER_BEHAVIOR)
+    query = windows.unique_visitors_stream(
+        read_table_stream(spark, str(tmp_path / "in"), "user_behavior"), str(tmp_path / "out"),
+        str(tmp_path / "chk"), delay=100, trigger=ONCE)
+    query.awaitTermination()
+    assert stored_rows(query) < MANY
+
+
 def test_visitor_estimates_take_little_state_for_few_visitors(spark, tmp_path):
     visitors = 2000
     land(spark, str(tmp_path / "in"), [(i, 1, 1, "pv", T0 + i % 50) for i in range(visitors)],
