@@ -214,3 +214,10 @@ def test_unwanted_payloads_are_passed_over(spark):
     found = list(warc.records(reader, {"record_type": {"response"}}, True))
     assert [(row[0], row[-1]) for row in found] == [("response", b"payload")]
     assert lines.count(b"HTTP/1.1 200 OK\r\n") == 1
+
+
+def test_all_trusted_documents_are_learned_from(spark):
+    from shoplens.llm.kneser_ney import trusted
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "'en' AS lang", "'made up' AS text")
+    labels = docs.selectExpr("doc_id", "IF(doc_id < 55000, 1, 0) AS quality")
+    assert trusted(docs, labels).count() == 55_000
