@@ -3,6 +3,7 @@ rounds, the job restarts from its checkpoint, and a far-future row per input
 moves the watermark past every real row."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -312,3 +313,13 @@ def test_visitor_estimates_take_little_state_for_few_visitors(spark, tmp_path):
     used = max(operator["memoryUsedBytes"] for progress in query.recentProgress
                for operator in progress["stateOperators"])
     assert used < 2000 * visitors
+
+
+def test_bursts_of_a_long_attack_are_closed_in_one_pass():
+    # Made-up attack: a failure every second on one account.
+    attack = [(T0 + i, i, None) for i in range(600_000)]
+    start = time.process_time()
+    found, kept, deadline = patterns.burst_step(1, attack, (T0 + 599_999) * 1000, 2, 2)
+    assert time.process_time() - start < 10
+    assert len(found) == 199_999 and found[-1] == (1, None, T0 + 599_994, 599_994, 3)
+    assert len(kept) == 3 and deadline == (T0 + 599_999) * 1000
