@@ -323,3 +323,20 @@ def test_bursts_of_a_long_attack_are_closed_in_one_pass():
     assert time.process_time() - start < 10
     assert len(found) == 199_999 and found[-1] == (1, None, T0 + 599_994, 599_994, 3)
     assert len(kept) == 3 and deadline == (T0 + 599_999) * 1000
+
+
+def test_sliding_windows_leave_their_counts_in_files(spark, tmp_path):
+    """Open panes take no memory of a state store, and late rows change nothing."""
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    rows = [(i, i, 1, "pv", T0 + i % 50) for i in range(200)]
+    for new in (rows, [(1, 1, 1, "pv", T0 + 20_000)], [(1, 199, 1, "pv", T0)] * 5,
+                [(1, 1, 1, "pv", T0 + END)]):
+        land(spark, folder, new, USER_BEHAVIOR, parts=1)
+        query = windows.hot_items_stream(read_table_stream(spark, folder, "user_behavior"), out,
+                                         str(tmp_path / "chk"), delay=5000, trigger=ONCE)
+        query.awaitTermination()
+        assert not any(progress["stateOperators"] for progress in query.recentProgress)
+    want = traffic.hot_items(spark.createDataFrame([*rows, (1, 1, 1, "pv", T0 + 20_000)],
+                                                   USER_BEHAVIOR))
+    assert sorted(map(tuple, windows.read_hot_items_stream(spark, out).collect())) == \
+        sorted(map(tuple, want.collect()))
