@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import traffic
 from shoplens.operators.sliding import sliding_counts, sliding_top_n
+from shoplens.plans.session import configure
 from shoplens.sources.tables import USER_BEHAVIOR
 
 BASE = 1772586000  # 2026-03-04 01:00:00 UTC
@@ -184,3 +185,20 @@ def test_bloom_with_polynomial_hash_bounded(spark, sf001):
     est = {r.window_end: r.uv for r in
            traffic.unique_visitors_bloom(ub, hash_method="polynomial").collect()}
     assert all(est[k] <= exact[k] for k in exact)
+
+
+def test_larger_tables_are_dealt_to_more_tasks(spark):
+    """A task's share of the counts stays small however few partitions are set."""
+    configure(spark)
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for name in sizes:
+        spark.conf.set(name, "20k")
+    try:
+        rows = spark.range(200_000).selectExpr(
+            "id AS user_id", "id AS item_id", "1 AS category_id", "'pv' AS behavior",
+            "1772409600 + id % 5000 AS timestamp")
+        assert traffic.item_view_counts(rows).rdd.getNumPartitions() > 8
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
