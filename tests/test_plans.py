@@ -41,3 +41,9 @@ def test_few_shuffles_of_the_bitmap_and_few_scans_of_the_funnel(spark, sf001):
     bitmap = physical(jobs.unique_visitors_bloom(spark, sf001))
     assert bitmap.count("Exchange hashpartitioning") == 2  # by chunk, then one row per chunk
     assert physical(jobs.channel_install_funnel(spark, sf001)).count("FileScan parquet") <= 3
+
+
+@pytest.mark.parametrize("name", ["hot_items_report"])
+def test_no_ranking_holds_all_items_of_an_hour_in_memory(spark, sf001, name):
+    plan = jobs.BATCH_JOBS[name](spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number()" in plan and "unboundedfollowing" not in plan
