@@ -43,7 +43,7 @@ def test_few_shuffles_of_the_bitmap_and_few_scans_of_the_funnel(spark, sf001):
     assert physical(jobs.channel_install_funnel(spark, sf001)).count("FileScan parquet") <= 3
 
 
-@pytest.mark.parametrize("name", ["hot_items_report"])
+@pytest.mark.parametrize("name", ["hot_items_report", "hot_items_five_second_slide"])
 def test_no_ranking_holds_all_items_of_an_hour_in_memory(spark, sf001, name):
     plan = jobs.BATCH_JOBS[name](spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "row_number()" in plan and "unboundedfollowing" not in plan
