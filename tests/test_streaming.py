@@ -239,6 +239,17 @@ def test_state_log_after_failures(spark, tmp_path):
     assert len(os.listdir(tmp_path)) == 3 + 2 + 2
 
 
+def test_state_log_adds_sums_up_only_in_snapshots(spark, tmp_path):
+    log = StateLog(str(tmp_path), ["k"], every=3, sums=True)
+    for i in range(8):
+        current = log.add(spark.createDataFrame([(1, 10), (i, 1)], "k bigint, v bigint"), i)
+        assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+        log.finish(current, i, F.col("k") < 5, i)
+    got = {r["k"]: r["v"] for r in current.groupBy("k").agg(F.sum("v").alias("v")).collect()}
+    assert got == {0: 1, 1: 81, 2: 1, 3: 1, 4: 1, 6: 1, 7: 1}
+    assert current.where("k = 1").count() == 1 + 2  # the snapshot's, and two micro-batches'
+
+
 def test_late_rows_are_dropped_and_counted(spark, tmp_path):
     """A failure that arrives after the watermark has passed it joins no burst."""
     folder, out = str(tmp_path / "in"), str(tmp_path / "out")
