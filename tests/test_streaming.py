@@ -250,6 +250,15 @@ def test_state_log_adds_sums_up_only_in_snapshots(spark, tmp_path):
     assert current.where("k = 1").count() == 1 + 2  # the snapshot's, and two micro-batches'
 
 
+def test_several_tasks_write_the_folders_of_a_table(spark, tmp_path):
+    rows = spark.range(40).withColumn("day", F.col("id"))
+    for _ in range(2):
+        sinks.replace_partitions(rows, str(tmp_path), "day")
+    files = list(tmp_path.glob("day=*/part-*.parquet"))
+    assert len(files) == 40
+    assert len({file.name.split("-")[1] for file in files}) > 4  # the writing task's number
+
+
 def test_late_rows_are_dropped_and_counted(spark, tmp_path):
     """A failure that arrives after the watermark has passed it joins no burst."""
     folder, out = str(tmp_path / "in"), str(tmp_path / "out")
