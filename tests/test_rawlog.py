@@ -130,3 +130,10 @@ def test_failed_load_keeps_the_old_table(spark, tmp_path):
         sinks.write_whole(spark.range(5).where(
             F.when(F.col("id") == 4, F.raise_error(F.lit("bad"))).isNull()), path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_every_line_is_split_once(spark):
+    for decode in (rawlog.rejected_lines, rawlog.behavior_rows):
+        lines = decode(raw(spark, [(B, "1,2,3,pv,5")]))
+        plan = lines._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(line") == 1
