@@ -1,6 +1,8 @@
 """Plan shape of the batch jobs: no row-at-a-time Python, no cartesian
 products, filters and column pruning reaching the Parquet scan."""
 
+import re
+
 import pytest
 
 from shoplens.plans import jobs
@@ -47,3 +49,11 @@ def test_few_shuffles_of_the_bitmap_and_few_scans_of_the_funnel(spark, sf001):
 def test_no_ranking_holds_all_items_of_an_hour_in_memory(spark, sf001, name):
     plan = jobs.BATCH_JOBS[name](spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "row_number()" in plan and "unboundedfollowing" not in plan
+
+
+def test_weak_items_go_before_their_windows_are_listed(spark, sf001):
+    plan = jobs.hot_items_five_second_slide(spark, sf001)._jdf.queryExecution().optimizedPlan()
+    lines = plan.toString().splitlines()
+    dropped = next(i for i, line in enumerate(lines) if re.search(r"cnt#\d+L >= bound#\d+L", line))
+    listed = next(i for i, line in enumerate(lines) if "Generate explode(sequence(greatest(" in line)
+    assert listed < dropped  # plans show the last step first
